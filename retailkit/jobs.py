@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailkit.operators import attribution, cohorts, orders, referrals
-from retailkit.plans import ltv
+from retailkit.operators import attribution, cohorts, history, orders, referrals
+from retailkit.plans import history_store, ltv
+from retailkit.sources import versions
 from retailkit.sources.tables import read_table, read_tables
 
 COHORT_START = "2025-01-01"
@@ -165,3 +166,26 @@ def ltv_by_cohort_unwrapped(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_rollup_additive(spark: SparkSession, root: str) -> DataFrame:
     return ltv.cohort_rollup(ltv_by_cohort_additive(spark, root), with_level=True)
+
+
+# Campaign history -----------------------------------------------------------
+
+
+def _stored_history(spark: SparkSession, history: DataFrame, name: str) -> DataFrame:
+    base = versions.new_location(spark, name)
+    history_store.write_history(history, base, 0)
+    return history_store.read_history(spark, base)
+
+
+def campaign_history(spark: SparkSession, root: str) -> DataFrame:
+    """Build the history in arrival order, store it, and return the stored rows."""
+    h = history.campaign_history(read_table(spark, root, "web_events"), order_by="id")
+    return _stored_history(spark, h, "campaign_history")
+
+
+def campaign_history_by_time(spark: SparkSession, root: str) -> DataFrame:
+    return history.campaign_history(read_table(spark, root, "web_events"), order_by="happened_at")
+
+
+def history_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return history.history_key_violations(history.campaign_history(read_table(spark, root, "web_events")))
