@@ -9,9 +9,11 @@ be changed by calling the underlying operators directly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retailkit.operators import attribution, cohorts, history, orders, referrals
+from retailkit.operators import attribution, cohorts, history, orders, portfolio, quality, referrals
 from retailkit.plans import history_store, ltv
 from retailkit.sources import versions
 from retailkit.sources.tables import read_table, read_tables
@@ -189,3 +191,67 @@ def campaign_history_by_time(spark: SparkSession, root: str) -> DataFrame:
 
 def history_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return history.history_key_violations(history.campaign_history(read_table(spark, root, "web_events")))
+
+
+# Portfolio reports ----------------------------------------------------------
+
+PROJECTS_AS_OF = "2026-01-01"
+
+
+def person_profile(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.person_profile(read_table(spark, root, "people"))
+
+
+def top_skills(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.top_skills(read_table(spark, root, "skills"))
+
+
+def ranked_skills(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.ranked_skills(read_table(spark, root, "skills"))
+
+
+def project_durations(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.project_durations(read_table(spark, root, "projects"), PROJECTS_AS_OF)
+
+
+def projects_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.projects_by_domain(read_table(spark, root, "projects"))
+
+
+def search_projects(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.search_projects(read_table(spark, root, "projects"))
+
+
+# Data quality -----------------------------------------------------------------
+
+
+def _each_table(spark: SparkSession, root: str, check) -> DataFrame:
+    t = read_tables(spark, root)
+    return reduce(DataFrame.unionByName, [check(df, name, t) for name, df in t.items()])
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return _each_table(spark, root, lambda df, n, t: quality.check_not_null(df, n))
+
+
+def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    return _each_table(spark, root, lambda df, n, t: quality.check_rules(df, n))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return _each_table(spark, root, lambda df, n, t: quality.check_unique(df, n))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return _each_table(spark, root, lambda df, n, t: quality.check_references(df, n, t))
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    return _each_table(spark, root, lambda df, n, t: quality.check_types(df, n))
+
+
+def validate_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every violation over the nine tables, written as a report table and read back."""
+    report = quality.validate(read_tables(spark, root))
+    path = versions.write_version(report, versions.new_location(spark, "validation_report"), 0)
+    return spark.read.schema("table string, rule string, key string").parquet(path)
