@@ -9,14 +9,16 @@ be changed by calling the underlying operators directly.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailkit.operators import attribution, cohorts, history, orders, portfolio, quality, referrals
+from retailkit.operators import attribution, cohorts, history, orders, portfolio, quality, referrals, sequence, visibility
 from retailkit.plans import history_store, ltv
-from retailkit.sources import versions
-from retailkit.sources.tables import read_table, read_tables
+from retailkit.sources import partitions, snapshots, storage, versions
+from retailkit.sources.tables import distinct_events, read_table, read_tables
+from retailkit.streaming import jobs as streaming_jobs
 
 COHORT_START = "2025-01-01"
 COHORT_END = "2025-12-31"
@@ -255,3 +257,123 @@ def validate_tables(spark: SparkSession, root: str) -> DataFrame:
     report = quality.validate(read_tables(spark, root))
     path = versions.write_version(report, versions.new_location(spark, "validation_report"), 0)
     return spark.read.schema("table string, rule string, key string").parquet(path)
+
+
+# Per-customer event views ---------------------------------------------------
+
+EXAMPLE_CUSTOMER = 10000000001
+
+
+def customer_events(spark: SparkSession, root: str) -> DataFrame:
+    return visibility.customer_events(read_table(spark, root, "web_events"), EXAMPLE_CUSTOMER, "postgres")
+
+
+def customer_events_sqlserver(spark: SparkSession, root: str) -> DataFrame:
+    return visibility.customer_events(read_table(spark, root, "web_events"), EXAMPLE_CUSTOMER, "sqlserver")
+
+
+def customer_events_session(spark: SparkSession, root: str) -> DataFrame:
+    """Register the session-driven view, set the customer, and read the view."""
+    view = visibility.register_customer_view(spark, read_table(spark, root, "web_events"))
+    visibility.set_view_customer(spark, EXAMPLE_CUSTOMER)
+    return spark.table(view)
+
+
+# Storage: tables, keys, partitions, snapshots ---------------------------------
+
+
+def _store_for(spark: SparkSession, root: str, name: str) -> str:
+    """A folder of the job store tied to the input folder, stable within the store."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{versions.store_root(spark)}/{name}/{digest}"
+
+
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the nine stored tables when absent, then count each read back."""
+    target = _store_for(spark, root, "tables")
+    storage.create_tables(spark, root, target)
+    return storage.row_counts(spark, target)
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    ev = distinct_events(read_table(spark, root, "web_events").select("id", "happened_at"))
+    return sequence.assign_ids(ev, ["happened_at", "id"]).select("id", "seq")
+
+
+def _range_partitions(spark: SparkSession, root: str, profile: str) -> DataFrame:
+    base = versions.new_location(spark, f"orders_by_range_{profile}")
+    partitions.write_range_partitioned(read_table(spark, root, "shop_orders"), f"{base}/stored", f"{base}/rejected", profile)
+    return partitions.read_partitioned(spark, f"{base}/stored", profile)
+
+
+def range_partitions(spark: SparkSession, root: str) -> DataFrame:
+    return _range_partitions(spark, root, "postgres")
+
+
+def range_partitions_mysql(spark: SparkSession, root: str) -> DataFrame:
+    return _range_partitions(spark, root, "mysql")
+
+
+def range_partitions_sqlserver(spark: SparkSession, root: str) -> DataFrame:
+    return _range_partitions(spark, root, "sqlserver")
+
+
+def materialize_overview(spark: SparkSession, root: str) -> DataFrame:
+    """The stored 2025 overview: written on the first run, returned as stored after."""
+    return snapshots.materialize_overview(spark, _tables(spark, root), _store_for(spark, root, "overview"), COHORT_START, COHORT_END)
+
+
+def refresh_overview(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.refresh_overview(spark, _tables(spark, root), _store_for(spark, root, "overview"), COHORT_START, COHORT_END)
+
+
+def cohort_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Three-level rollup of the stored overview snapshot."""
+    return ltv.cohort_rollup(materialize_overview(spark, root))
+
+
+# Streaming -----------------------------------------------------------------------
+
+
+def _event_feed(spark: SparkSession, root: str) -> DataFrame:
+    # A glob naming exactly the table's file or folder: a stream source needs a
+    # pattern or a folder, not a single file path.
+    return streaming_jobs.read_event_stream(spark, f"{root.rstrip('/')}/web_events[.]parquet", max_files_per_trigger=1)
+
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def _stream_history(spark: SparkSession, root: str, mode: str) -> DataFrame:
+    base = versions.new_location(spark, f"stream_history_{mode}")
+    _await(streaming_jobs.stream_campaign_history(_event_feed(spark, root), f"{base}/history", f"{base}/checkpoint", mode))
+    return history_store.read_history(spark, f"{base}/history")
+
+
+def stream_campaign_history(spark: SparkSession, root: str) -> DataFrame:
+    """Run the history stream over the event table until caught up; return the history."""
+    return _stream_history(spark, root, "row")
+
+
+def stream_campaign_history_statement(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_history(spark, root, "statement")
+
+
+def ingest_events(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the event table as a stream; return the stored, date-partitioned events."""
+    base = versions.new_location(spark, "ingest_events")
+    _await(streaming_jobs.ingest_events(_event_feed(spark, root), f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint"))
+    return streaming_jobs.read_ingested(spark, f"{base}/events")
+
+
+def stream_event_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Check the event table as a stream; return the running violation list."""
+    base = versions.new_location(spark, "stream_event_checks")
+    _await(
+        streaming_jobs.stream_event_checks(
+            _event_feed(spark, root), read_table(spark, root, "customers"), f"{base}/report", f"{base}/checkpoint"
+        )
+    )
+    return streaming_jobs.read_event_checks(spark, f"{base}/report")

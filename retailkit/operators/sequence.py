@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailkit.session import checkpoint_dir
+
 HOT_ROWS = 2_000_000  # rows above which a group is split into chunks
 MAX_HOT = 10_000  # most hot groups treated specially (bounds the broadcast)
 
@@ -101,3 +103,37 @@ def next_in_group(
         {f"next_{v}": F.when(fill, F.col(f"_follow.{v}")).otherwise(F.col(f"next_{v}")) for v in values}
     )
     return out.drop("_hot", "_chunk", "_last", "_follow")
+
+
+def assign_ids(df: DataFrame, order: list[str], start: int = 1, name: str = "seq", partitions: int | None = None) -> DataFrame:
+    """Number the rows ``start, start+1, ...`` without gaps in ``order`` order.
+
+    No global window (which would move every row into one task): the rows are
+    range-partitioned on ``order`` (sampled bounds split even a heavy value
+    of the first column, as later columns break ties), sorted within each
+    partition and checkpointed, so that the partition contents are fixed.
+    Then one small aggregate gives the row count of every partition, a
+    running sum over those few rows gives each partition's first number, and
+    a broadcast join of that table (one row per partition) adds the offset to
+    each row's position within its partition.  ``order`` must identify rows
+    uniquely for the numbering to be deterministic.
+
+    The checkpoint goes to the session's shared checkpoint folder, so the
+    fixed partitioning survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    local = ranged.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_pos"),
+    ).checkpoint(eager=True)
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    out = local.join(F.broadcast(offsets), "_part", "left")
+    seq = F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") + F.lit(start)
+    return out.select(*df.columns, seq.cast("bigint").alias(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects.  Adaptive execution re-plans joins from measured
@@ -32,11 +34,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Reliable checkpoints and job state must live on storage every executor
-    can reach, so the folder is taken from the session and never invented.
+    can reach, so on a cluster the folder is taken from the session and never
+    invented.  Only a single-machine ``local`` session without the setting
+    gets a fresh folder of its own, as every task runs on that machine.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for checkpoints")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for checkpoints")
+        d = tempfile.mkdtemp(prefix="retailkit-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir()
