@@ -109,5 +109,8 @@ def is_json_value(payload: Column | str = "payload") -> Column:
         .when(first == '"', (last == '"') & (F.length(text) > 1))
         .otherwise(F.lit(True))
     )
-    parses = F.try_parse_json(col).isNotNull() | F.from_json(col, "map<string,string>").isNotNull()
+    # The map parse only runs for texts the variant parse refused.
+    parses = F.when(F.try_parse_json(col).isNotNull(), F.lit(True)).otherwise(
+        F.from_json(col, "map<string,string>").isNotNull()
+    )
     return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(parses & ends_right)

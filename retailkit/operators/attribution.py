@@ -78,18 +78,19 @@ def _per_customer(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
     return ids.join(per_customer, "customer_id", "left").select("customer_id", "campaign")
 
 
-def campaign_reach_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per campaign (HyperLogLog++).
+def campaign_reach_approx(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct customers per campaign (HyperLogLog sketches).
 
-    The set of campaigns is exact; each count has a relative standard error
-    of ``rsd``.  The per-campaign sketch has a fixed size, so a campaign
-    reaching most customers costs no more memory than a small one.
+    The set of campaigns is exact; each count has a relative error of about
+    ``1.04 / 2**(lg_k/2)`` (0.8% for 14) and is exact for small counts.  The
+    per-campaign sketch has a fixed size, so a campaign reaching most
+    customers costs no more memory or shuffle than a small one.
     """
     camp = events.select("customer_id", campaign_expr("payload", "postgres").alias("campaign")).where(
         F.col("campaign").isNotNull()
     )
     return camp.groupBy("campaign").agg(
-        F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1)).cast("bigint").alias("customers")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)), F.lit(1)).cast("bigint").alias("customers")
     )
 
 

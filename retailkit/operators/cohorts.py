@@ -16,6 +16,7 @@ from retailkit.functions.money import exact_mean
 from retailkit.functions.months import month_start
 
 RETENTION_MONTHS = 4  # offsets 0..3 reported as m0..m3
+HLL_LG_K = 14  # log2 of HyperLogLog buckets for approximate distinct counts
 
 
 def cohorts(first: DataFrame) -> DataFrame:
@@ -47,8 +48,10 @@ def retention(cohort_orders_df: DataFrame, months: int = RETENTION_MONTHS, appro
 
     Exact mode first reduces to distinct ``(cohort_month, customer, offset)``
     triples (one partial aggregation), then counts per month.  Approximate
-    mode uses HyperLogLog++ per offset, whose state is a fixed few kilobytes
-    per month however many orders there are; an offset with no buyer is 0.
+    mode keeps one HyperLogLog sketch per month and offset (``lg_k`` 14:
+    about 0.8% relative error, exact for small counts), whose size is fixed
+    however many orders there are, so only sketches cross the shuffle; an
+    offset with no buyer is 0.
     """
     # Out-of-range offsets become NULL rather than being filtered, so a month
     # whose orders all fall outside 0..months-1 still gets its row of zeros.
@@ -56,7 +59,9 @@ def retention(cohort_orders_df: DataFrame, months: int = RETENTION_MONTHS, appro
     rows = cohort_orders_df.select("cohort_month", "customer_id", k.alias("k"))
     if approx:
         aggs = [
-            F.approx_count_distinct(F.when(F.col("k") == i, F.col("customer_id")), 0.01).cast("bigint").alias(f"m{i}")
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("k") == i, F.col("customer_id")), HLL_LG_K)), F.lit(0))
+            .cast("bigint")
+            .alias(f"m{i}")
             for i in range(months)
         ]
         return rows.groupBy("cohort_month").agg(*aggs)

@@ -46,27 +46,45 @@ def _empty(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([], "table string, rule string, key string")
 
 
+def not_null_rules(spec: TableSpec, cols=None) -> list[tuple[str, Column]]:
+    cols = spec.required if cols is None else cols
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
+
+
+def value_rules(spec: TableSpec, rules=None) -> list[tuple[str, Column]]:
+    rules = [(n, p) for t, n, p in VALUE_RULES if t == spec.name] if rules is None else rules
+    return [(n, ~F.expr(p)) for n, p in rules]
+
+
+def type_rules(spec: TableSpec) -> list[tuple[str, Column]]:
+    rules = [(f"max_length:{c}", F.length(F.col(c)) > n) for c, n in spec.max_length]
+    if spec.name == "web_events":
+        rules.append(("json:payload", ~is_json_value(F.col("payload"))))
+    return rules
+
+
 def check_not_null(df: DataFrame, table: str | TableSpec, cols=None) -> DataFrame:
     """Rows holding NULL in a required column (empty text is not NULL)."""
     spec = _spec(table)
-    cols = spec.required if cols is None else cols
-    return _row_rules(df, spec, [(f"not_null:{c}", F.col(c).isNull()) for c in cols])
+    return _row_rules(df, spec, not_null_rules(spec, cols))
 
 
 def check_rules(df: DataFrame, table: str | TableSpec, rules=None) -> DataFrame:
     """Rows breaking a declared value rule; a NULL value passes."""
     spec = _spec(table)
-    rules = [(n, p) for t, n, p in VALUE_RULES if t == spec.name] if rules is None else rules
-    return _row_rules(df, spec, [(n, ~F.expr(p)) for n, p in rules])
+    return _row_rules(df, spec, value_rules(spec, rules))
 
 
 def check_types(df: DataFrame, table: str | TableSpec) -> DataFrame:
     """Text longer than its declared maximum (in characters) and payloads that are not JSON."""
     spec = _spec(table)
-    rules = [(f"max_length:{c}", F.length(F.col(c)) > n) for c, n in spec.max_length]
-    if spec.name == "web_events":
-        rules.append(("json:payload", ~is_json_value(F.col("payload"))))
-    return _row_rules(df, spec, rules)
+    return _row_rules(df, spec, type_rules(spec))
+
+
+def check_row_rules(df: DataFrame, table: str | TableSpec) -> DataFrame:
+    """Not-null, value and type rules together, in one scan of the table."""
+    spec = _spec(table)
+    return _row_rules(df, spec, not_null_rules(spec) + value_rules(spec) + type_rules(spec))
 
 
 def check_unique(df: DataFrame, table: str | TableSpec, key=None, existing: DataFrame | None = None) -> DataFrame:
@@ -107,7 +125,7 @@ def validate(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         spec = TABLES[name]
-        parts += [check_not_null(df, spec), check_rules(df, spec), check_unique(df, spec), check_types(df, spec)]
+        parts += [check_row_rules(df, spec), check_unique(df, spec)]
         if all(p in tables for _, p, _ in spec.references):
             parts.append(check_references(df, spec, tables))
     return reduce(DataFrame.unionByName, parts)

@@ -76,16 +76,21 @@ def ingest_events(
 ) -> list[StreamingQuery]:
     """Store distinct events with their campaign, partitioned by event date.
 
-    Two file-sink queries share the source: one stores events whose payload
+    Two file-sink queries read the source: one stores events whose payload
     is a JSON object (with ``campaign`` and ``event_date`` added), the other
     quarantines the rest.  Each has its own deduplication state and commit
     log, so a redelivered id is stored (or quarantined) once, also across
     restarts.
     """
+    # Range partitioning on (event_date, id) gives each task a contiguous run
+    # of dates, so a batch writes about one file per task and date instead of
+    # one per task for every date; a heavy day still spreads over several
+    # tasks because the id breaks it up.
     good = (
         _parsed(events.dropDuplicates(["id"]))
         .where("_is_object")
         .select(*WEB_EVENTS.columns, "campaign", F.to_date("happened_at").alias("event_date"))
+        .repartitionByRange("event_date", "id")
     )
     bad = _parsed(events.dropDuplicates(["id"])).where(~F.col("_is_object")).select(*WEB_EVENTS.columns)
     q1 = _start(
