@@ -41,7 +41,9 @@ def first_orders(orders: DataFrame, start=None, end=None) -> DataFrame:
     into the Parquet scan.  The aggregation is partial (map-side ``min``), so a
     customer with many orders costs one row per map task in the shuffle.
     """
-    rows = orders.where(F.col("created_at").isNotNull())
+    # customer_id is a required column; stating it keeps this subtree identical
+    # wherever it is used, so a plan that needs it twice shares one shuffle.
+    rows = orders.where(F.col("created_at").isNotNull() & F.col("customer_id").isNotNull())
     if start is None and end is None:
         return rows.groupBy("customer_id").agg(F.min("created_at").alias("first_order_at"))
     lo = dt.datetime.combine(_as_date(start), dt.time())

@@ -9,10 +9,11 @@ Plan shape (all profiles):
 3. customer-grain left joins on ``customer_id`` with the attribution and the
    referral counts (all inputs unique on the key, so the joins are 1:1 and
    reuse one hash partitioning);
-4. month-grain frames (revenue, moving average, retention) derived from the
-   customer frame; they hold at most one row per calendar month, a size bound
-   set by the calendar rather than the data, so they are broadcast;
-5. the final grouping, whose result is tiny.
+4. one grouping to the report grain; month-grain values (revenue, moving
+   average, retention) are sums over the grouped rows, which hold at most
+   months x campaigns x referral-count rows, and the month frame (at most one
+   row per calendar month, a bound set by the calendar rather than the data)
+   is broadcast back.
 
 The grain of the default report is (cohort month, campaign, direct referrals,
 indirect referrals) and its revenue, margin, averages and retention are
@@ -23,12 +24,12 @@ measures belong to that group alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailkit.functions.money import cents, exact_mean
 from retailkit.operators.attribution import attribute_campaign, first_touch
-from retailkit.operators.cohorts import RETENTION_MONTHS, cohorts, moving_average
+from retailkit.operators.cohorts import RETENTION_MONTHS, cohorts
 from retailkit.operators.orders import first_orders, metric_orders
 from retailkit.operators.referrals import referral_closure, referral_influence
 from retailkit.schemas import LTV_COLUMNS, check_profile
@@ -46,11 +47,16 @@ def _cohort_customers(tables, start, end, profile):
 def customer_metrics(metrics: DataFrame, months: int = RETENTION_MONTHS) -> DataFrame:
     """Metric orders reduced to one row per customer (partial aggregation).
 
-    ``f0..f3`` flag a metric order at that month offset; they give retention
-    as counts of flagged customers without a second distinct pass.
+    Grouping by ``customer_id`` alone (the cohort month is an aggregate of the
+    anchor, which is the same on all of a customer's rows) leaves the result
+    hash-partitioned on ``customer_id``, so the customer-grain joins that
+    follow reuse that partitioning.  ``f0..f3`` flag a metric order at that
+    month offset; they give retention as counts of flagged customers without
+    a second distinct pass.
     """
     anchor = "first_order_date" if "first_order_date" in metrics.columns else "first_order_at"
-    return metrics.groupBy("customer_id", F.trunc(anchor, "month").alias("cohort_month")).agg(
+    return metrics.groupBy("customer_id").agg(
+        F.min(F.trunc(anchor, "month")).alias("cohort_month"),
         F.count("id").alias("n_orders"),
         F.sum("gross_revenue").alias("revenue"),
         F.sum("gross_margin").alias("margin"),
@@ -106,79 +112,99 @@ def ltv_by_cohort(
         .join(influence, "customer_id", "left")
         .withColumn("campaign", F.when(F.col("n_orders").isNotNull(), F.col("campaign")))
     )
-    out = _additive(base) if additive else _whole_cohort(base, cust)
+    out = _additive(base) if additive else _whole_cohort(base)
     nulls_last = profile == "postgres"
     camp_order = F.col("campaign").asc_nulls_last() if nulls_last else F.col("campaign").asc_nulls_first()
     return _final_types(out).orderBy(F.col("cohort_month").asc_nulls_last(), camp_order, "direct_refs", "indirect_refs")
 
 
-def _monthly(cust: DataFrame) -> DataFrame:
-    """Whole-cohort month values: revenue, margin, their moving average, retention."""
-    month = cust.groupBy("cohort_month").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("margin").alias("margin"),
-        *[F.count_if(F.col(f"f{i}")).alias(f"m{i}") for i in range(RETENTION_MONTHS)],
-    )
-    return moving_average(month)
+def _sold_rank(order_key: Column, sold: Column, partition: tuple[str, ...] = ()) -> Column:
+    """1, 2, ... over the rows that have a metric order, in ``order_key`` order; NULL otherwise.
+
+    Unsold rows sort after all sold ones, so they never shift a sold rank.
+    """
+    w = Window.partitionBy(*partition).orderBy(F.when(sold, order_key).asc_nulls_last())
+    return F.when(sold, F.dense_rank().over(w))
+
 
+def _trailing_mean(value: str, rank: str, scale: int, partition: tuple[str, ...] = ()) -> Column:
+    """Mean of ``value`` summed over the ranks ``rank-2 .. rank``; NULL without a rank."""
+    w = Window.partitionBy(*partition).orderBy(rank).rangeBetween(-2, 0)
+    n = F.least(F.col(rank), F.lit(3))
+    return F.when(F.col(rank).isNotNull(), exact_mean(F.sum(value).over(w), n, scale))
 
-def _whole_cohort(base: DataFrame, cust: DataFrame) -> DataFrame:
+
+def _whole_cohort(base: DataFrame) -> DataFrame:
+    """Report grain with whole-cohort month values repeated on each row.
+
+    One aggregation of the customer frame gives, per report row, the
+    customer and order counts plus that row's share of revenue, margin and
+    retention (every customer belongs to exactly one row).  Month values are
+    window sums of those shares over the month's rows, and the moving average
+    sums the shares over the current and two previous months that have a
+    metric order.  All of this runs on the grouped result (at most months x
+    campaigns x referral-count rows) as one chain, so the metric pipeline
+    below it is computed once.
+    """
     grouped = base.groupBy("cohort_month", "campaign", "direct_refs", "indirect_refs").agg(
         F.count("n_orders").alias("customers"),
         F.coalesce(F.sum("n_orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("_rev"),
+        F.coalesce(F.sum("margin"), F.lit(0)).alias("_mar"),
+        *[F.count_if(F.coalesce(F.col(f"f{i}"), F.lit(False))).alias(f"_m{i}") for i in range(RETENTION_MONTHS)],
     )
-    monthly = F.broadcast(_monthly(cust))
-    joined = grouped.join(monthly, "cohort_month", "left")
-    return joined.select(
+    scale = max(grouped.schema["_rev"].dataType.scale, grouped.schema["_mar"].dataType.scale)
+    month = Window.partitionBy("cohort_month")
+    per_month = grouped.withColumns(
+        {
+            "_buyers": F.sum("customers").over(month),
+            "revenue": F.sum("_rev").over(month),
+            "margin": F.sum("_mar").over(month),
+            **{f"m{i}": F.sum(f"_m{i}").over(month) for i in range(RETENTION_MONTHS)},
+        }
+    )
+    ranked = per_month.withColumn("_rank", _sold_rank(F.col("cohort_month"), F.col("_buyers") > 0))
+    return ranked.select(
         "cohort_month",
         "campaign",
         "customers",
         "orders",
-        cents(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"),
-        cents(F.coalesce(F.col("margin"), F.lit(0))).alias("margin"),
-        "rev_ma3",
-        "mar_ma3",
-        *[F.coalesce(F.col(f"m{i}"), F.lit(0)).alias(f"m{i}") for i in range(RETENTION_MONTHS)],
+        cents(F.col("revenue")).alias("revenue"),
+        cents(F.col("margin")).alias("margin"),
+        _trailing_mean("_rev", "_rank", scale).alias("rev_ma3"),
+        _trailing_mean("_mar", "_rank", scale).alias("mar_ma3"),
+        *[F.col(f"m{i}") for i in range(RETENTION_MONTHS)],
         F.coalesce(F.col("direct_refs"), F.lit(0)).alias("direct_refs"),
         F.coalesce(F.col("indirect_refs"), F.lit(0)).alias("indirect_refs"),
     )
 
 
 def _additive(base: DataFrame) -> DataFrame:
+    """One row per (month, campaign) with measures of that group alone.
+
+    The moving average runs per campaign over its rows that have a metric
+    order, as one window chain on the grouped result.
+    """
     grouped = base.groupBy("cohort_month", "campaign").agg(
         F.count("n_orders").alias("customers"),
         F.coalesce(F.sum("n_orders"), F.lit(0)).alias("orders"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("margin").alias("margin"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("_rev"),
+        F.coalesce(F.sum("margin"), F.lit(0)).alias("_mar"),
         *[F.count_if(F.coalesce(F.col(f"f{i}"), F.lit(False))).alias(f"m{i}") for i in range(RETENTION_MONTHS)],
         F.coalesce(F.sum("direct_refs"), F.lit(0)).alias("direct_refs"),
         F.coalesce(F.sum("indirect_refs"), F.lit(0)).alias("indirect_refs"),
     )
-    # Averages run per campaign over the rows that have a metric order; the
-    # grouped frame holds at most months x campaigns rows.
-    sold = grouped.where(F.col("customers") > 0).select("cohort_month", "campaign", "revenue", "margin")
-    scale = max(sold.schema["revenue"].dataType.scale, sold.schema["margin"].dataType.scale)
-    w = Window.partitionBy("campaign").orderBy("cohort_month").rowsBetween(-2, 0)
-    cnt = F.count(F.lit(1)).over(w)
-    ma = sold.select(
-        "cohort_month",
-        "campaign",
-        exact_mean(F.sum("revenue").over(w), cnt, scale).alias("rev_ma3"),
-        exact_mean(F.sum("margin").over(w), cnt, scale).alias("mar_ma3"),
-    )
-    # NULL campaign is a group of its own, so the join matches it null-safely.
-    joined = grouped.join(
-        ma, (grouped.cohort_month == ma.cohort_month) & grouped.campaign.eqNullSafe(ma.campaign), "left"
-    ).drop(ma.cohort_month).drop(ma.campaign)
-    return joined.select(
+    scale = max(grouped.schema["_rev"].dataType.scale, grouped.schema["_mar"].dataType.scale)
+    ranked = grouped.withColumn("_rank", _sold_rank(F.col("cohort_month"), F.col("customers") > 0, ("campaign",)))
+    return ranked.select(
         "cohort_month",
         "campaign",
         "customers",
         "orders",
-        cents(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"),
-        cents(F.coalesce(F.col("margin"), F.lit(0))).alias("margin"),
-        "rev_ma3",
-        "mar_ma3",
+        cents(F.col("_rev")).alias("revenue"),
+        cents(F.col("_mar")).alias("margin"),
+        _trailing_mean("_rev", "_rank", scale, ("campaign",)).alias("rev_ma3"),
+        _trailing_mean("_mar", "_rank", scale, ("campaign",)).alias("mar_ma3"),
         *[F.col(f"m{i}") for i in range(RETENTION_MONTHS)],
         "direct_refs",
         "indirect_refs",
