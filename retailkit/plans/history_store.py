@@ -1,43 +1,98 @@
-"""Campaign history kept as a versioned table.
-
-Each application of a batch reads the latest complete version before it and
-writes the next version in full; version numbers are supplied by the caller
-(a micro-batch id, say), so replaying an application that already completed
-leaves the table unchanged.  Rewriting the whole history per batch is simple
-and exact; at very large sizes the history can be split by a hash of
-``customer_id`` so that only the touched buckets are rewritten.
+"""Campaign history kept as a stored table that grows by applications.
+
+Closed history rows never change again, so the store keeps them apart from
+the open ones.  Application ``N`` (the initial load, or one applied batch) is
+written once to ``app=NNNNNNNNNN``, partitioned by ``current``:
+
+* ``current=false``: rows closed by that application; they stay valid forever;
+* ``current=true``: every open row after that application, in full.
+
+Applying a batch reads only the latest open rows (about one per customer in
+``row`` mode), not the whole history: the touched customers' open rows and
+the batch's own rows are chained, and the output is written as the next
+application.  The work per batch is proportional to the batch plus the open
+rows, however long the history grows.
+
+Application numbers are supplied by the caller (a micro-batch id, say).  An
+application counts once its write completed (``_SUCCESS``): readers take the
+latest complete application ``V``, its open rows and the closed rows of all
+applications up to ``V``, so they never see a partial application, and
+replaying an application that completed leaves the store unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailkit.operators.history import apply_campaign_events
-from retailkit.schemas import HISTORY_SCHEMA
+from retailkit.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from retailkit.sources import versions
 
 HISTORY_SORT = ["customer_id", "valid_from"]
+_PREFIX = "app="
+_DATA_SCHEMA = "customer_id bigint, campaign string, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
+def _app_path(base: str, n: int) -> str:
+    return f"{base.rstrip('/')}/{_PREFIX}{n:010d}"
+
+
+def applications(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of the completed applications, ascending."""
+    return versions.versions(spark, base, prefix=_PREFIX)
+
+
+def committed(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """Latest completed application number (below ``before`` if given)."""
+    apps = [n for n in applications(spark, base) if before is None or n < before]
+    return apps[-1] if apps else None
+
+
+def _part(spark: SparkSession, base: str, apps: list[int], current: bool) -> DataFrame:
+    paths = [f"{_app_path(base, n)}/current={str(current).lower()}" for n in apps]
+    paths = [p for p in paths if versions.exists(spark, p)]
+    if not paths:
+        return empty_history(spark)
+    return spark.read.schema(_DATA_SCHEMA).parquet(*paths).withColumn("current", F.lit(current)).select(*HISTORY_COLUMNS)
+
+
+def read_open(spark: SparkSession, base: str, before: int | None = None) -> DataFrame:
+    v = committed(spark, base, before)
+    return empty_history(spark) if v is None else _part(spark, base, [v], True)
+
+
 def read_history(spark: SparkSession, base: str, before: int | None = None) -> DataFrame:
-    v = versions.latest(spark, base, before)
+    """The whole history as of the latest completed application."""
+    v = committed(spark, base, before)
     if v is None:
         return empty_history(spark)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(versions.version_path(base, v))
+    closed = [n for n in applications(spark, base) if n <= v]
+    return _part(spark, base, closed, False).unionByName(_part(spark, base, [v], True))
 
 
 def write_history(history: DataFrame, base: str, version: int) -> str:
-    return versions.write_version(history.select(*HISTORY_SCHEMA.fieldNames()), base, version, HISTORY_SORT)
+    """Store a history (or an application's output) as application ``version``."""
+    path = _app_path(base, version)
+    if not versions.is_complete(history.sparkSession, path):
+        rows = history.select(*HISTORY_COLUMNS).sortWithinPartitions("current", *HISTORY_SORT)
+        rows.write.mode("overwrite").partitionBy("current").parquet(path)
+    return path
 
 
 def apply_to_store(spark: SparkSession, base: str, batch: DataFrame, version: int, mode: str = "row") -> str:
-    """Apply ``batch`` to the latest version below ``version`` and store the result."""
-    path = versions.version_path(base, version)
+    """Apply ``batch`` to the stored history as application ``version``.
+
+    Only the open rows take part: closed rows cannot change.  The operator's
+    output holds the newly closed rows and the new open set; open rows of
+    customers the batch does not touch pass through unchanged.
+    """
+    path = _app_path(base, version)
     if versions.is_complete(spark, path):
         return path
-    current = read_history(spark, base, before=version)
-    return write_history(apply_campaign_events(current, batch, mode), base, version)
+    current_open = read_open(spark, base, before=version)
+    return write_history(apply_campaign_events(current_open, batch, mode), base, version)

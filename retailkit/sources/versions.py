@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailkit.session import checkpoint_dir
 
-_VERSION = re.compile(r"^v=(\d{10})$")
+_NUMBERED = r"^{prefix}(\d{{10}})$"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,14 +39,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def versions(spark: SparkSession, base: str) -> list[int]:
-    """Complete version numbers under ``base``, ascending."""
+def versions(spark: SparkSession, base: str, prefix: str = "v=") -> list[int]:
+    """Complete version numbers under ``base`` (folders ``<prefix>NNNNNNNNNN``), ascending."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return []
+    pattern = re.compile(_NUMBERED.format(prefix=re.escape(prefix)))
     out = []
     for st in fs.listStatus(p):
-        m = _VERSION.match(st.getPath().getName())
+        m = pattern.match(st.getPath().getName())
         if m and st.isDirectory() and is_complete(spark, st.getPath().toString()):
             out.append(int(m.group(1)))
     return sorted(out)

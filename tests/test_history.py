@@ -95,3 +95,26 @@ def test_row_mode_split_into_consecutive_batches_equals_full_history(spark, tabl
         h = spark.createDataFrame(h.collect(), HISTORY_SCHEMA)
         prev = c
     assert_same_rows(rows_of(h), rows_of(full))
+
+
+def test_store_keeps_closed_rows_apart_and_applies_batches(spark, tables_dir, scratch):
+    from retailkit.plans import history_store
+
+    ev = read_table(spark, tables_dir, "web_events")
+    base = str(scratch / "history-store")
+    cut1, cut2 = dt.datetime(2024, 6, 1), dt.datetime(2025, 3, 1)
+    ts = F.col("happened_at")
+    history_store.write_history(campaign_history(ev.where(ts < F.lit(cut1))), base, 0)
+    history_store.apply_to_store(spark, base, ev.where((ts >= F.lit(cut1)) & (ts < F.lit(cut2))), 1)
+    history_store.apply_to_store(spark, base, ev.where(ts >= F.lit(cut2)), 2)
+    # Replaying an application that completed changes nothing.
+    history_store.apply_to_store(spark, base, ev.where(ts >= F.lit(cut2)), 2)
+    assert history_store.applications(spark, base) == [0, 1, 2]
+    got = history_store.read_history(spark, base)
+    period = F.when(ts < F.lit(cut1), 0).when(ts < F.lit(cut2), 1).otherwise(2)
+    # Row mode equals the history with events ordered by application, then id.
+    want = campaign_history(ev.withColumn("id2", period * F.lit(10**12) + F.col("id")).drop("id").withColumnRenamed("id2", "id"))
+    assert_same_rows(rows_of(got), rows_of(want))
+    assert history_store.read_open(spark, base).where(~F.col("current")).count() == 0
+    # The state as of an earlier application is still readable.
+    assert history_store.read_history(spark, base, before=2).count() < got.count()

@@ -14,7 +14,7 @@ from retailkit.operators import visibility
 from retailkit.operators.history import campaign_history
 from retailkit.operators.sequence import assign_ids
 from retailkit.plans import ltv
-from retailkit.plans.history_store import read_history
+from retailkit.plans.history_store import applications, read_history
 from retailkit.schemas import LTV_COLUMNS, WEB_EVENTS
 from retailkit.sources import partitions, snapshots, storage, versions
 from retailkit.sources.tables import read_table, read_tables
@@ -219,17 +219,17 @@ def test_stream_history_restart_equals_batch_history(spark, scratch):
     _stage(spark, src, STREAM_FILES[:2])
     q = streaming.stream_campaign_history(streaming.read_event_stream(spark, f"{src}/*", 1), f"{base}/h", f"{base}/ck")
     q.awaitTermination()
-    assert versions.versions(spark, f"{base}/h") == [1, 2]
+    assert applications(spark, f"{base}/h") == [1, 2]
     _stage_extra(spark, src, STREAM_FILES[2], 2)
     q = streaming.stream_campaign_history(streaming.read_event_stream(spark, f"{src}/*", 1), f"{base}/h", f"{base}/ck")
     q.awaitTermination()
-    assert versions.versions(spark, f"{base}/h") == [1, 2, 3]
+    assert applications(spark, f"{base}/h") == [1, 2, 3]
     got = rows_of(read_history(spark, f"{base}/h"))
     assert_same_rows(got, rows_of(campaign_history(_all_events(spark, STREAM_FILES))))
     # A run with nothing new leaves the history as it is.
     q = streaming.stream_campaign_history(streaming.read_event_stream(spark, f"{src}/*", 1), f"{base}/h", f"{base}/ck")
     q.awaitTermination()
-    assert versions.versions(spark, f"{base}/h") == [1, 2, 3]
+    assert applications(spark, f"{base}/h") == [1, 2, 3]
 
 
 def _stage_extra(spark, folder, rows, i):
