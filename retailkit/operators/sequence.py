@@ -14,8 +14,10 @@ then stitches the chunk boundaries from a small per-chunk table:
    form one chunk;
 3. the window runs per ``(group, chunk)``; the last row of each hot chunk
    takes the first row of the next chunk, found by a window over one row per
-   hot chunk, joined on ``(group, chunk)``, which is the partitioning the
-   window already produced, so the large side is not shuffled again.
+   hot chunk (a partial aggregation of the hot rows, so only one row per
+   chunk and map task is shuffled), joined on ``(group, chunk)``, which is the
+   partitioning the window already produced, so the large side is not
+   shuffled again.
 """
 
 from __future__ import annotations
@@ -80,15 +82,18 @@ def next_in_group(
     )
 
     w = Window.partitionBy(group, "_chunk").orderBy(*order)
+    rows = chunked
     if dedup_key is not None:
-        chunked = chunked.withColumn("_prev_key", F.lag(dedup_key).over(w)).where(
+        rows = rows.withColumn("_prev_key", F.lag(dedup_key).over(w)).where(
             F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col(dedup_key))
         ).drop("_prev_key")
     nxt = {f"next_{v}": F.lead(v).over(w) for v in values}
     nxt["_last"] = F.lead(F.lit(True)).over(w).isNull()
-    inner = chunked.withColumns(nxt)
+    inner = rows.withColumns(nxt)
 
-    # First row of every hot chunk, then the first row of the following chunk.
+    # First row of every hot chunk (copies are equal, so the minimum needs no
+    # deduplication), aggregated map-side before the shuffle: only one row per
+    # hot chunk and map task moves.  Then the first row of the following chunk.
     heads = (
         chunked.where("_hot")
         .groupBy(group, "_chunk")
