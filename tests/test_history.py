@@ -48,7 +48,8 @@ def _events(spark, rows):
     )
 
 
-# One customer: A on 01-01, no campaign on 01-02, A on 01-05, then a late B on 01-03.
+# Made-up events of one customer: A on 01-01, no campaign on 01-02, A on 01-05,
+# then a late B on 01-03.
 LATE = [
     (1, 7, "2025-01-01 00:00:00", '{"utm_campaign":"A"}'),
     (2, 7, "2025-01-02 00:00:00", '{"page":"/"}'),
