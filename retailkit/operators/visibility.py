@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailkit.schemas import check_profile
+from retailkit.sources.tables import distinct_events
 
 VIEW_COLUMNS = ["id", "happened_at", "payload"]
 SESSION_VARIABLE = "retailkit_customer_id"
@@ -36,7 +37,7 @@ def customer_events(events: DataFrame, customer_id: int | None, profile: str = "
             return events.where(F.lit(False)).select(*VIEW_COLUMNS)
         raise CustomerNotSet("no customer id given for a per-customer event read")
     mine = events.where(F.col("customer_id") == F.lit(int(customer_id)).cast("bigint"))
-    return mine.dropDuplicates(["id"]).select(*VIEW_COLUMNS)
+    return distinct_events(mine.select(*VIEW_COLUMNS))
 
 
 def register_customer_view(spark: SparkSession, events: DataFrame, view: str = "customer_events") -> str:

@@ -29,13 +29,16 @@ def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFra
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id.
-
-    Redelivered events are exact copies of the original row, so any copy may
-    stand for the id.  This is a shuffle on ``id``, which is close to unique
-    and therefore never skewed.
+    """One row per event id, for events or any projection of them.
+
+    Redelivered events are exact copies of the original row, so removing
+    equal rows leaves one per id.  ``distinct`` groups by every column with no
+    aggregate buffer, which keeps the deduplication in hash aggregation
+    (``dropDuplicates(["id"])`` keeps a ``first`` of every other column and
+    falls back to sort-based aggregation for text).  The grouping includes
+    ``id``, which is close to unique, so it is never skewed.
     """
-    return events.dropDuplicates(["id"])
+    return events.distinct()
 
 
 def empty_like(spark: SparkSession, name: str) -> DataFrame:
