@@ -6,10 +6,17 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+STREAMING_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings every job expects.  Adaptive execution re-plans joins from measured
 # sizes (broadcast only under the threshold) and splits skewed partitions;
 # timestamps are kept without time zone, the session zone only matters for
-# display.
+# display.  Streaming state (the deduplication of event ids grows with the
+# feed) lives in RocksDB on local disk rather than on the JVM heap, and each
+# micro-batch checkpoints only its changes instead of the whole state.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
+    **STREAMING_STATE_CONF,
 }
 
 

@@ -11,6 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from retailkit.session import STREAMING_STATE_CONF
+
 TABLE_NAMES = [
     "customers", "products", "shop_orders", "order_items", "payments",
     "web_events", "people", "skills", "projects",
@@ -36,6 +38,7 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
+        .config(map=STREAMING_STATE_CONF)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
