@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailkit.operators import attribution, cohorts, history, orders, portfolio, quality, referrals, sequence, visibility
+from retailkit.operators import attribution, cohorts, history, orders, payments, portfolio, quality, referrals, sequence, visibility
 from retailkit.plans import history_store, ltv
 from retailkit.sources import partitions, snapshots, storage, versions
 from retailkit.sources.tables import distinct_events, read_table, read_tables
@@ -134,6 +134,17 @@ def customer_value(spark: SparkSession, root: str) -> DataFrame:
     return ltv.customer_value(_tables(spark, root), COHORT_START, COHORT_END)
 
 
+def campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["customers", "web_events", "shop_orders"])
+    return attribution.campaign_conversion(t["customers"], t["web_events"], t["shop_orders"])
+
+
+def payments_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["shop_orders", "payments", "order_items", "products"])
+    revenue = orders.order_revenue(t["order_items"], t["products"], rounded=True)
+    return payments.payments_reconciliation(t["shop_orders"], t["payments"], revenue)
+
+
 # Referrals --------------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailkit.functions.json import campaign_expr, campaign_from_map, has_campaign_key, payload_map
+from retailkit.operators.orders import PAID
 from retailkit.schemas import check_profile
 from retailkit.sources.tables import distinct_events
 
@@ -36,6 +37,16 @@ def first_touch(customers: DataFrame, events: DataFrame) -> DataFrame:
     and its value may be NULL.  Redelivered copies are equal, so they cannot
     change a minimum and need no deduplication.  One row per customers row.
     """
+    touch = first_touch_events(events).select("customer_id", "campaign")
+    return _per_customer(customers, touch)
+
+
+def first_touch_events(events: DataFrame) -> DataFrame:
+    """``customer_id, campaign, touched_at`` of each customer's first-touch event.
+
+    The candidates and the winner are those of :func:`first_touch`; only
+    customers with a candidate event get a row.  One partial aggregation.
+    """
     m = payload_map("payload")
     cand = events.select(
         "customer_id",
@@ -45,9 +56,33 @@ def first_touch(customers: DataFrame, events: DataFrame) -> DataFrame:
         campaign_from_map(m, "postgres").alias("campaign"),
     ).where("has_key")
     touch = cand.groupBy("customer_id").agg(
-        F.min_by("campaign", F.struct("happened_at", "id")).alias("campaign")
+        F.min_by(F.struct("campaign", "happened_at"), F.struct("happened_at", "id")).alias("_t")
+    )
+    return touch.select("customer_id", F.col("_t.campaign").alias("campaign"), F.col("_t.happened_at").alias("touched_at"))
+
+
+def campaign_conversion(customers: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per first-touch campaign: ``campaign, customers, converted``.
+
+    ``customers`` counts the known customers whose first touch names the
+    campaign (a first touch whose value is NULL forms the NULL group);
+    ``converted`` counts those with an order of status exactly ``paid``
+    created at or after the first-touch time.  Whether a customer converted
+    only depends on its latest paid order, so orders are reduced to one row
+    per customer (a partial ``max``, safe for customers with many orders)
+    before the one-to-one joins on ``customer_id``.
+    """
+    known = customers.select(F.col("id").alias("customer_id"))
+    last_paid = (
+        orders.where((F.col("status") == PAID) & F.col("created_at").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max("created_at").alias("last_paid_at"))
+    )
+    touched = first_touch_events(events).join(known, "customer_id", "left_semi").join(last_paid, "customer_id", "left")
+    return touched.groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.coalesce(F.col("last_paid_at") >= F.col("touched_at"), F.lit(False))).alias("converted"),
     )
-    return _per_customer(customers, touch)
 
 
 def min_campaign(customers: DataFrame, events: DataFrame, profile: str = "mysql") -> DataFrame:
