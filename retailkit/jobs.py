@@ -134,6 +134,12 @@ def customer_value(spark: SparkSession, root: str) -> DataFrame:
     return ltv.customer_value(_tables(spark, root), COHORT_START, COHORT_END)
 
 
+def churned_customers(spark: SparkSession, root: str) -> DataFrame:
+    """2025-cohort customers without a metric order in the last three months of the data."""
+    t = _tables(spark, root)
+    return ltv.churned_customers(t, orders.latest_order_at(t["shop_orders"]), ltv.CHURN_MONTHS, COHORT_START, COHORT_END)
+
+
 def campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, ["customers", "web_events", "shop_orders"])
     return attribution.campaign_conversion(t["customers"], t["web_events"], t["shop_orders"])

@@ -52,6 +52,15 @@ def first_orders(orders: DataFrame, start=None, end=None) -> DataFrame:
     return rows.groupBy("customer_id").agg(F.to_date(F.min("created_at")).alias("first_order_date"))
 
 
+def latest_order_at(orders: DataFrame) -> dt.datetime | None:
+    """Creation time of the newest order: the point the data reaches.
+
+    One global aggregation whose single value comes back to the driver, so
+    that reports measured against the end of the data get it as a constant.
+    """
+    return orders.agg(F.max("created_at")).first()[0]
+
+
 def paid_orders(orders: DataFrame, first: DataFrame, months: str = "wrapped") -> DataFrame:
     """Paid orders (status exactly ``paid``) of the customers in ``first``.
 

@@ -232,6 +232,36 @@ def customer_value(tables: dict[str, DataFrame], start=DEFAULT_START, end=DEFAUL
     )
 
 
+CHURN_MONTHS = 3  # months without a metric order after which a customer counts as churned
+
+
+def churned_customers(tables: dict[str, DataFrame], as_of, months: int = CHURN_MONTHS, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Cohort customers without a metric order in the ``months`` months up to ``as_of``.
+
+    Columns: ``customer_id, cohort_month, orders`` (metric orders ever, 0 when
+    none), ``last_order_at`` (the latest metric order, NULL when none) and
+    ``campaign`` (first touch).  A customer is churned when it has no metric
+    order or its latest one was created before ``as_of`` minus ``months``
+    calendar months (a day past the end of a shorter month becomes its last
+    day).  Metric orders are reduced to one row per customer by a partial
+    aggregation before the one-to-one joins on ``customer_id``.
+    """
+    cohort = _cohort_customers(tables, start, end, "postgres")
+    per = metric_orders(tables, start, end, "postgres").groupBy("customer_id").agg(
+        F.count("id").alias("orders"), F.max("created_at").alias("last_order_at")
+    )
+    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_ym_interval(F.lit(0), F.lit(months))
+    lapsed = cohort.join(per, "customer_id", "left").where(F.col("last_order_at").isNull() | (F.col("last_order_at") < cutoff))
+    ft = first_touch(tables["customers"], tables["web_events"])
+    return lapsed.join(ft, "customer_id", "left").select(
+        "customer_id",
+        "cohort_month",
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        "last_order_at",
+        "campaign",
+    )
+
+
 def rfm(metrics: DataFrame, attribution: DataFrame) -> DataFrame:
     """Frequency, recency and monetary value per customer with its campaign; no scoring."""
     per = metrics.groupBy("customer_id").agg(
