@@ -74,11 +74,9 @@ def apply_campaign_events(history: DataFrame, batch: DataFrame, mode: str = "row
         raise ValueError(f"mode must be one of {MODES}")
     history = history.select(*HISTORY_COLUMNS)
     if mode == "row":
-        new_rows = _history_rows(campaign_events(batch), "id", hot_rows)
-        touched = campaign_events(batch).groupBy("customer_id").agg(
-            F.min_by("happened_at", "id").alias("close_at")
-        )
-        added = new_rows
+        events = campaign_events(batch)
+        touched = events.groupBy("customer_id").agg(F.min_by("happened_at", "id").alias("close_at"))
+        added = _history_rows(events, "id", hot_rows)
     else:
         # Statement mode: any batch event (campaign or not) closes; the closing
         # time is that of the customer's lowest-id batch event.
