@@ -14,6 +14,7 @@ used: late events are applied whenever they arrive, as the batch jobs do.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,40 +77,76 @@ def ingest_events(
 ) -> list[StreamingQuery]:
     """Store distinct events with their campaign, partitioned by event date.
 
-    Two file-sink queries read the source: one stores events whose payload
-    is a JSON object (with ``campaign`` and ``event_date`` added), the other
-    quarantines the rest.  Each has its own deduplication state and commit
-    log, so a redelivered id is stored (or quarantined) once, also across
-    restarts.
+    One query reads the feed once and removes redelivered ids with one
+    deduplication state.  Each micro-batch ``b`` is written to
+    ``batch=<b>`` folders: under ``table_path`` the events whose payload is a
+    JSON object (with ``campaign`` and ``event_date`` added, partitioned by
+    ``event_date``), under ``quarantine_path`` the rest.  A batch folder
+    counts once its write completed; a replayed batch skips the folders that
+    are complete and rewrites one that a failed attempt left partial, so every
+    id is stored (or quarantined) once, also across restarts.  Returns the
+    query in a list.
     """
-    # Range partitioning on (event_date, id) gives each task a contiguous run
-    # of dates, so a batch writes about one file per task and date instead of
-    # one per task for every date; a heavy day still spreads over several
-    # tasks because the id breaks it up.
-    good = (
-        _parsed(events.dropDuplicates(["id"]))
-        .where("_is_object")
-        .select(*WEB_EVENTS.columns, "campaign", F.to_date("happened_at").alias("event_date"))
-        .repartitionByRange("event_date", "id")
-    )
-    bad = _parsed(events.dropDuplicates(["id"])).where(~F.col("_is_object")).select(*WEB_EVENTS.columns)
-    q1 = _start(
-        good.writeStream.format("parquet").partitionBy("event_date")
-        .option("path", table_path).option("checkpointLocation", f"{checkpoint}/events"),
-        trigger,
-    )
-    q2 = _start(
-        bad.writeStream.format("parquet").option("path", quarantine_path).option("checkpointLocation", f"{checkpoint}/quarantine"),
-        trigger,
-    )
-    return [q1, q2]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = _batch_path(table_path, batch_id)
+        quarantined = _batch_path(quarantine_path, batch_id)
+        if versions.is_complete(spark, stored) and versions.is_complete(spark, quarantined):
+            return
+        # Both outputs come from the same micro-batch: keep it (on executor
+        # disk, as payloads are long) for the two writes instead of reading the
+        # source and running the deduplication twice.  A lost block is
+        # recomputed from the batch's input and the previous state version.
+        parsed = _parsed(batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            if not versions.is_complete(spark, stored):
+                # Range partitioning on (event_date, id) gives each task a
+                # contiguous run of dates, so a batch writes about one file per
+                # task and date; a heavy day still spreads over several tasks
+                # because the id breaks it up.
+                good = (
+                    parsed.where("_is_object")
+                    .select(*WEB_EVENTS.columns, "campaign", F.to_date("happened_at").alias("event_date"))
+                    .repartitionByRange("event_date", "id")
+                )
+                good.write.mode("overwrite").partitionBy("event_date").parquet(stored)
+            if not versions.is_complete(spark, quarantined):
+                parsed.where(~F.col("_is_object")).select(*WEB_EVENTS.columns).write.mode("overwrite").parquet(quarantined)
+        finally:
+            parsed.unpersist()
+
+    w = events.dropDuplicates(["id"]).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return [_start(w, trigger)]
+
+
+def _batch_path(base: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/batch={batch_id:010d}"
+
+
+def _complete_batches(spark: SparkSession, base: str) -> list[str]:
+    return [_batch_path(base, b) for b in versions.versions(spark, base, prefix="batch=")]
 
 
 INGESTED_SCHEMA = "id bigint, customer_id bigint, happened_at timestamp_ntz, payload string, campaign string, event_date date"
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
+    """The stored events of every completed micro-batch."""
+    return _read_batches(spark, table_path, INGESTED_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantined events of every completed micro-batch."""
+    return _read_batches(spark, quarantine_path, WEB_EVENTS.schema)
+
+
+def _read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
+    empty = spark.createDataFrame([], schema)
+    paths = _complete_batches(spark, base)
+    if not paths:
+        return empty
+    return spark.read.schema(empty.schema).option("basePath", base.rstrip("/")).parquet(*paths).select(*empty.columns)
 
 
 # Running rule checks --------------------------------------------------------------

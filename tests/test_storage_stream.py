@@ -253,9 +253,9 @@ def test_ingest_stores_each_id_once_and_quarantines(spark, scratch):
     assert sorted(r.id for r in stored.collect()) == [1, 2, 3, 4, 5, 7, 8]
     camp = {r.id: r.campaign for r in stored.collect()}
     assert camp[3] == "C" and camp[7] is None and camp[5] is None
-    assert [r.id for r in spark.read.parquet(f"{base}/q").collect()] == [6]
+    assert [r.id for r in streaming.read_quarantine(spark, f"{base}/q").collect()] == [6]
     assert {r.event_date for r in stored.collect()} >= {dt.date(2024, 12, 30)}
-    assert any(p.name.startswith("event_date=") for p in Path(base, "t").iterdir())
+    assert any(p.name.startswith("event_date=") for p in Path(base, "t").glob("batch=*/*"))
 
 
 def test_stream_checks_report_each_violation_once(spark, scratch):
