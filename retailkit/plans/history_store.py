@@ -84,6 +84,11 @@ def write_history(history: DataFrame, base: str, version: int) -> str:
     return path
 
 
+def is_applied(spark: SparkSession, base: str, version: int) -> bool:
+    """True once application ``version`` has been written completely."""
+    return versions.is_complete(spark, _app_path(base, version))
+
+
 def apply_to_store(spark: SparkSession, base: str, batch: DataFrame, version: int, mode: str = "row") -> str:
     """Apply ``batch`` to the stored history as application ``version``.
 

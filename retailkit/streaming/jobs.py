@@ -42,6 +42,16 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**trig).start()
 
 
+def _run_without_output(batch: DataFrame) -> None:
+    """Run a micro-batch whose output is already complete, writing nothing.
+
+    Stateful operators before ``foreachBatch`` (the id deduplication, the
+    counts per id) commit their state for a batch only when the batch runs,
+    so a replayed batch must still run even though its output is kept.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 # Campaign history --------------------------------------------------------------
 
 
@@ -58,6 +68,9 @@ def stream_campaign_history(
     deduped = events.dropDuplicates(["id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if history_store.is_applied(batch.sparkSession, history_path, batch_id + 1):
+            _run_without_output(batch)
+            return
         history_store.apply_to_store(batch.sparkSession, history_path, batch, batch_id + 1, mode)
 
     w = deduped.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -93,6 +106,7 @@ def ingest_events(
         stored = _batch_path(table_path, batch_id)
         quarantined = _batch_path(quarantine_path, batch_id)
         if versions.is_complete(spark, stored) and versions.is_complete(spark, quarantined):
+            _run_without_output(batch)
             return
         # Both outputs come from the same micro-batch: keep it (on executor
         # disk, as payloads are long) for the two writes instead of reading the
@@ -183,6 +197,7 @@ def stream_event_checks(
     def write_repeats(batch: DataFrame, batch_id: int) -> None:
         target = f"{report_path}/unique/batch={batch_id:010d}"
         if versions.is_complete(batch.sparkSession, target):
+            _run_without_output(batch)
             return
         batch.where(F.col("n") > 1).select("id").write.mode("overwrite").parquet(target)
 

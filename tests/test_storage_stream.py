@@ -258,11 +258,52 @@ def test_ingest_stores_each_id_once_and_quarantines(spark, scratch):
     assert any(p.name.startswith("event_date=") for p in Path(base, "t").glob("batch=*/*"))
 
 
+def test_ingest_replayed_batches_change_nothing(spark, scratch):
+    base = _fresh(scratch, "ingest-replay")
+    src = f"{base}/source"
+    _stage(spark, src, STREAM_FILES)
+    def run(checkpoint):
+        for q in streaming.ingest_events(streaming.read_event_stream(spark, f"{src}/*", 1), f"{base}/t", f"{base}/q", checkpoint):
+            q.awaitTermination()
+
+    run(f"{base}/ck1")
+    before = sorted(rows_of(streaming.read_ingested(spark, f"{base}/t")))
+    # A fresh checkpoint delivers the same files as the same batches again;
+    # their outputs are complete, yet the batches must still run.
+    run(f"{base}/ck2")
+    assert sorted(rows_of(streaming.read_ingested(spark, f"{base}/t"))) == before
+    assert sorted(r[0] for r in before) == [1, 2, 3, 4, 5, 7, 8]
+    assert [r.id for r in streaming.read_quarantine(spark, f"{base}/q").collect()] == [6]
+
+
+def test_history_and_checks_replayed_batches_change_nothing(spark, scratch):
+    base = _fresh(scratch, "replay")
+    src = f"{base}/source"
+    _stage(spark, src, STREAM_FILES)
+    def feed():
+        return streaming.read_event_stream(spark, f"{src}/*", 1)
+
+    for ck in ("ck1", "ck2"):
+        streaming.stream_campaign_history(feed(), f"{base}/h", f"{base}/{ck}/h").awaitTermination()
+        for q in streaming.stream_event_checks(feed(), _customers(spark), f"{base}/r", f"{base}/{ck}/r"):
+            q.awaitTermination()
+        if ck == "ck1":
+            history = sorted(rows_of(read_history(spark, f"{base}/h")))
+            repeats = sorted(r.key for r in streaming.read_event_checks(spark, f"{base}/r").where("rule = 'unique'").collect())
+    assert applications(spark, f"{base}/h") == [1, 2, 3]
+    assert sorted(rows_of(read_history(spark, f"{base}/h"))) == history
+    assert sorted(r.key for r in streaming.read_event_checks(spark, f"{base}/r").where("rule = 'unique'").collect()) == repeats == ["3"]
+
+
+def _customers(spark):
+    return spark.createDataFrame([(1, None, dt.datetime(2024, 1, 1)), (2, None, dt.datetime(2024, 1, 1)), (3, None, dt.datetime(2024, 1, 1))], "id bigint, referrer_id bigint, created_at timestamp_ntz")
+
+
 def test_stream_checks_report_each_violation_once(spark, scratch):
     base = _fresh(scratch, "checks")
     src = f"{base}/source"
     _stage(spark, src, STREAM_FILES[:2])
-    customers = spark.createDataFrame([(1, None, dt.datetime(2024, 1, 1)), (2, None, dt.datetime(2024, 1, 1)), (3, None, dt.datetime(2024, 1, 1))], "id bigint, referrer_id bigint, created_at timestamp_ntz")
+    customers = _customers(spark)
     def feed():
         return streaming.read_event_stream(spark, f"{src}/*", 1)
 
