@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from retailkit import jobs
 from retailkit.operators import visibility
-from retailkit.operators.history import campaign_history
+from retailkit.operators.history import apply_campaign_events, campaign_history
 from retailkit.operators.sequence import assign_ids
 from retailkit.plans import ltv
 from retailkit.plans.history_store import applications, read_history
-from retailkit.schemas import LTV_COLUMNS, WEB_EVENTS
+from retailkit.schemas import HISTORY_SCHEMA, LTV_COLUMNS, WEB_EVENTS
 from retailkit.sources import partitions, snapshots, storage, versions
 from retailkit.sources.tables import read_table, read_tables
 from retailkit.streaming import jobs as streaming
@@ -232,6 +232,29 @@ def test_stream_history_restart_equals_batch_history(spark, scratch):
     assert applications(spark, f"{base}/h") == [1, 2, 3]
 
 
+def test_statement_stream_equals_batch_by_batch_application(spark, scratch):
+    base = _fresh(scratch, "stream-statement")
+    src = f"{base}/source"
+    _stage(spark, src, STREAM_FILES)
+    q = streaming.stream_campaign_history(
+        streaming.read_event_stream(spark, f"{src}/*", 1), f"{base}/h", f"{base}/ck", mode="statement"
+    )
+    q.awaitTermination()
+    assert applications(spark, f"{base}/h") == [1, 2, 3]
+    # The same three batches applied one after another, ids seen before dropped.
+    expected = spark.createDataFrame([], HISTORY_SCHEMA)
+    seen = set()
+    for rows in STREAM_FILES:
+        fresh = [r for r in dict.fromkeys(rows) if r[0] not in seen]
+        seen |= {r[0] for r in rows}
+        batch = spark.createDataFrame([(a, b, dt.datetime.fromisoformat(c), d) for a, b, c, d in fresh], WEB_EVENTS.schema)
+        expected = apply_campaign_events(expected, batch, "statement")
+    got = rows_of(read_history(spark, f"{base}/h"))
+    # Customer 3 only sends a truncated payload and a JSON null: no campaign.
+    assert {r[0] for r in got} == {1, 2, 99}
+    assert_same_rows(got, rows_of(expected))
+
+
 def _stage_extra(spark, folder, rows, i):
     df = spark.createDataFrame([(a, b, dt.datetime.fromisoformat(c), d) for a, b, c, d in rows], WEB_EVENTS.schema)
     df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i:03d}")
