@@ -39,7 +39,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each term of the texts, in order: the text's number and the term's hash; 0 for what is punctuation only."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    bare = pc.utf8_trim(pc.utf8_lower(words.dictionary), PUNCTUATION).to_pylist()
+    bare = pc.utf8_trim(pc.utf8_lower(words.dictionary), PUNCTUATION).to_numpy(zero_copy_only=False)
     hashes = np.array([xxh64_intdigest(w) if w else 0 for w in bare], np.uint64)
     return np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy()), hashes[words.indices.to_numpy()]
 

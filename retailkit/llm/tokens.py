@@ -44,17 +44,19 @@ class TextEncoder:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
 
     def _stretch(self, word: str) -> bytes:
+        ids = self.cache.get(word)
+        if ids is not None:
+            return ids
         if self.plain:
-            if word[-1:] in (".", ",") and _LATIN.fullmatch(word, 0, len(word) - 1):
+            if word[-1:] in (".", ",") and word[-2:-1].isalpha():  # a sign after a letter is encoded by itself
                 return self._stretch(word[:-1]) + self._stretch(word[-1])
-            if _LATIN.fullmatch(word):
-                word = word.lower()
-        ids = self.cache.get(word)
-        if ids is None:
-            ids = self._letters(word) if self.plain and _LATIN.fullmatch(word) else self._whole(word)
-            if len(self.cache) >= CACHED:
-                self.cache.clear()
-            self.cache[word] = ids
+            if latin := _LATIN.fullmatch(word):
+                if (lower := word.lower()) != word:
+                    return self._stretch(lower)
+        ids = self._letters(word) if self.plain and latin else self._whole(word)
+        if len(self.cache) >= CACHED:
+            self.cache.clear()
+        self.cache[word] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +68,11 @@ class TextEncoder:
             return np.frombuffer(b"".join(parts), ID), np.array([len(p) // ID.itemsize for p in parts])
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        parts = list(map(self._stretch, words.dictionary.to_pylist()))
-        table, size = np.frombuffer(b"".join(parts), ID), np.array([len(p) // ID.itemsize for p in parts], np.int64)
-        place = words.indices.to_numpy()
-        sizes = size[place]
-        ends = np.cumsum(sizes)
-        ids = table[np.repeat((np.cumsum(size) - size)[place] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        until = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        parts = pa.array([self._stretch(w) for w in words.dictionary.to_numpy(zero_copy_only=False)], pa.binary())
+        placed = parts.take(words.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(placed).to_numpy() // ID.itemsize, dtype=np.int64)])
+        ids = np.frombuffer(placed.buffers()[2] or b"", ID, ends[-1])
+        until = ends[np.cumsum(pc.list_value_length(split).to_numpy())]
         return ids, np.diff(until, prepend=0)
 
 
