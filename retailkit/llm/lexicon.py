@@ -28,7 +28,7 @@ from retailkit.llm.common import whole
 from retailkit.llm.tokens import slices
 
 BAND = (0.002, 0.15)  # shares of all documents that hold a term of the lexicon
-PARTS = 48  # randomised subsets
+PARTS = 32  # randomised subsets
 PUNCTUATION = ".,;:!?\"'()[]|"
 PART_HEX = 8
 NEIGHBOURS = 2000  # about the documents that are lined up in one group
