@@ -40,7 +40,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
     bare = pc.utf8_trim(pc.utf8_lower(words.dictionary), PUNCTUATION).to_numpy(zero_copy_only=False)
-    hashes = np.array([xxh64_intdigest(w) if w else 0 for w in bare], np.uint64)
+    hashes = np.array([xxh64_intdigest(w) >> 16 if w else 0 for w in bare], np.uint64)  # 48 bits: less to shuffle
     return np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy()), hashes[words.indices.to_numpy()]
 
 
