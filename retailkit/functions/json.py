@@ -29,24 +29,23 @@ from pyspark.sql import functions as F
 from retailkit.schemas import check_profile
 
 CAMPAIGN_KEYS = ("utm_campaign", "campaign")  # payload keys, in order of preference
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def payload_map(payload: Column | str = "payload") -> Column:
-    """Top-level object as map<string,string>; NULL unless a well-formed object.
+def _object(col: Column, schema: str) -> Column:
+    """The payload's map under strict parsing; NULL unless it is one well-formed object and nothing else."""
+    is_object = is_json_value(col) & F.ltrim(F.translate(col, "\t\r\n", "   ")).startswith("{")
+    return F.when(is_object, F.from_json(col, schema, STRICT))
 
-    The parser accepts trailing text after a complete value, so an object is
-    also required to end with its closing brace.
-    """
-    col = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(col, "map<string,string>")
-    return F.when(F.rtrim(col).endswith("}"), parsed)
+
+def payload_map(payload: Column | str = "payload") -> Column:
+    """Top-level object as map<string,string>; NULL unless a well-formed object."""
+    return _object(F.col(payload) if isinstance(payload, str) else payload, "map<string,string>")
 
 
 def payload_variant_map(payload: Column | str = "payload") -> Column:
     """Top-level object as map<string,variant>, keeping each value's JSON type."""
-    col = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(col, "map<string,variant>")
-    return F.when(F.rtrim(col).endswith("}"), parsed)
+    return _object(F.col(payload) if isinstance(payload, str) else payload, "map<string,variant>")
 
 
 def has_campaign_key(m: Column) -> Column:
@@ -92,25 +91,14 @@ def campaign_expr(payload: Column | str = "payload", profile: str = "postgres")
 
 
 def is_json_value(payload: Column | str = "payload") -> Column:
-    """True when the text is one well-formed JSON value of any kind.
+    """True when the text is one well-formed JSON value of any kind; NULL for NULL.
 
-    ``try_parse_json`` validates any JSON value but refuses objects with a
-    repeated key, which are still well-formed JSON; the map parse accepts
-    those.  Trailing text after a complete value is rejected by requiring the
-    text to end with the closing character its first character calls for.
+    The parser accepts trailing text after a complete value.  So the text is
+    parsed as the only element of an array and as the only value of an object:
+    whatever follows a value breaks one of them or adds an element.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    text = F.trim(col)
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    ends_right = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(text) > 1))
-        .otherwise(F.lit(True))
-    )
-    # The map parse only runs for texts the variant parse refused.
-    parses = F.when(F.try_parse_json(col).isNotNull(), F.lit(True)).otherwise(
-        F.from_json(col, "map<string,string>").isNotNull()
-    )
-    return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(parses & ends_right)
+    element = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), col, F.lit("}")), "map<string,string>", STRICT)
+    one = (F.size(element) == 1) & (F.size(member) == 1)
+    return F.when(col.isNotNull(), F.coalesce(one, F.lit(False)))

@@ -22,21 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailkit.operators.attribution import event_campaign
-from retailkit.operators.sequence import HOT_ROWS, next_in_group, time_position
+from retailkit.operators.sequence import DAY, ID_BLOCK, next_in_group, time_position
 from retailkit.schemas import HISTORY_COLUMNS
+from retailkit.session import checkpoint_dir
 
 MODES = ("row", "statement")
 
 
-def _history_rows(camp: DataFrame, order_by: str, hot_rows: int) -> DataFrame:
+def _history_rows(camp: DataFrame, order_by: str, width: int | None) -> DataFrame:
     """Chain campaign events (one row per event) into validity intervals."""
     if order_by == "id":
-        order, position = ["id"], F.col("id")
+        order, position, chunk = ["id"], F.col("id"), ID_BLOCK
     elif order_by == "happened_at":
-        order, position = ["happened_at", "id"], time_position(F.col("happened_at"))
+        order, position, chunk = ["happened_at", "id"], time_position(F.col("happened_at")), DAY
     else:
         raise ValueError("order_by must be 'id' or 'happened_at'")
-    chained = next_in_group(camp, "customer_id", order, position, ["happened_at"], dedup_key="id", hot_rows=hot_rows)
+    chained = next_in_group(camp, "customer_id", order, position, ["happened_at"], width or chunk, dedup_key="id")
     return chained.select(
         "customer_id",
         "campaign",
@@ -47,22 +48,27 @@ def _history_rows(camp: DataFrame, order_by: str, hot_rows: int) -> DataFrame:
 
 
 def campaign_events(events: DataFrame, profile: str = "postgres") -> DataFrame:
-    """Events that carry a campaign (copies not yet removed)."""
-    return event_campaign(events, profile, distinct=False).where(F.col("campaign").isNotNull())
+    """Events that carry a campaign (copies not yet removed), read and parsed once.
+
+    They go to the shared checkpoint folder, as everything that follows reads
+    them more than once.
+    """
+    checkpoint_dir(events.sparkSession)
+    return event_campaign(events, profile, distinct=False).where(F.col("campaign").isNotNull()).checkpoint()
 
 
-def campaign_history(events: DataFrame, order_by: str = "id", hot_rows: int = HOT_ROWS) -> DataFrame:
+def campaign_history(events: DataFrame, order_by: str = "id", width: int | None = None) -> DataFrame:
     """The history left by applying all events in ``order_by`` order.
 
     ``order_by='id'`` follows arrival; ``'happened_at'`` orders by event time
     (ties by id), so late events slot into place.  Redelivered copies are
     dropped inside the per-customer ordering, so no separate shuffle on the
-    event id is needed.
+    event id is needed.  ``width`` overrides the chunks of the ordering.
     """
-    return _history_rows(campaign_events(events), order_by, hot_rows)
+    return _history_rows(campaign_events(events), order_by, width)
 
 
-def apply_campaign_events(history: DataFrame, batch: DataFrame, mode: str = "row", hot_rows: int = HOT_ROWS) -> DataFrame:
+def apply_campaign_events(history: DataFrame, batch: DataFrame, mode: str = "row", width: int | None = None) -> DataFrame:
     """Apply a batch of web events to an existing history; returns the new history.
 
     Only the customers touched by the batch change.  The open rows of the
@@ -76,7 +82,7 @@ def apply_campaign_events(history: DataFrame, batch: DataFrame, mode: str = "row
     if mode == "row":
         events = campaign_events(batch)
         touched = events.groupBy("customer_id").agg(F.min_by("happened_at", "id").alias("close_at"))
-        added = _history_rows(events, "id", hot_rows)
+        added = _history_rows(events, "id", width)
     else:
         # Statement mode: any batch event (campaign or not) closes; the closing
         # time is that of the customer's lowest-id batch event.

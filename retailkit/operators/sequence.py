@@ -2,22 +2,11 @@
 
 ``lead`` over ``Window.partitionBy(group)`` sends a whole group to one task;
 with a customer owning a third of all events that task would hold a third of
-the data.  :func:`next_in_group` instead splits every *hot* group into
-contiguous chunks of its ordering, runs the window per ``(group, chunk)`` and
-then stitches the chunk boundaries from a small per-chunk table:
-
-1. hot groups are found by a partially aggregated count (a group is hot above
-   ``hot_rows`` rows); at most ``max_hot`` of them are kept, so the broadcast
-   table of hot groups has a proven size bound;
-2. a hot group's rows are cut into chunks of about ``hot_rows`` rows by their
-   position (a number that never decreases along the ordering); other groups
-   form one chunk;
-3. the window runs per ``(group, chunk)``; the last row of each hot chunk
-   takes the first row of the next chunk, found by a window over one row per
-   hot chunk (a partial aggregation of the hot rows, so only one row per
-   chunk and map task is shuffled), joined on ``(group, chunk)``, which is the
-   partitioning the window already produced, so the large side is not
-   shuffled again.
+the data.  :func:`next_in_group` cuts every group into chunks of fixed width
+along its ordering (a block of arrival ids, or a day), runs the window per
+``(group, chunk)`` and stitches the chunks together: the last row of a chunk
+takes the first row of the group's next chunk, found by a window over one row
+per chunk.  A block of ids bounds the rows of a task even for a burst of events.
 """
 
 from __future__ import annotations
@@ -27,8 +16,8 @@ from pyspark.sql import functions as F
 
 from retailkit.session import checkpoint_dir
 
-HOT_ROWS = 2_000_000  # rows above which a group is split into chunks
-MAX_HOT = 10_000  # most hot groups treated specially (bounds the broadcast)
+ID_BLOCK = 1_000_000  # arrival ids of a chunk
+DAY = 86_400  # seconds of a chunk in time order
 
 
 def time_position(ts: Column) -> Column:
@@ -43,71 +32,35 @@ def time_position(ts: Column) -> Column:
 
 
 def next_in_group(
-    df: DataFrame,
-    group: str,
-    order: list[str],
-    position: Column,
-    values: list[str],
-    dedup_key: str | None = None,
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
+    df: DataFrame, group: str, order: list[str], position: Column, values: list[str], width: int, dedup_key: str | None = None
 ) -> DataFrame:
     """Add ``next_<v>`` for each ``v`` in ``values``: the value on the next row
     of the same ``group`` in ``order`` order, NULL on the group's last row.
 
     ``position`` is a numeric expression that never decreases along ``order``
-    within a group (for instance the arrival id, or :func:`time_position`).
-    With ``dedup_key``, rows repeating the previous row's key (exact copies,
-    adjacent because the key is the last ordering column) are dropped first.
+    within a group (for instance the arrival id, or :func:`time_position`), and
+    ``width`` the range of it that forms a chunk.  With ``dedup_key``, rows
+    repeating the previous row's key (exact copies, adjacent because the key is
+    the last ordering column) are dropped first.  ``df`` is read twice, so it
+    should be stored or checkpointed if it is costly to compute.
     """
-    pos = "_pos"
-    base = df.withColumn(pos, position.cast("decimal(38,6)"))
-    stats = (
-        base.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-        .where(F.col("_n") > hot_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(max_hot)
-    )
-    # Chunk width in position units so that a hot group gets ~_n / hot_rows chunks.
-    stats = stats.select(
-        group,
-        "_lo",
-        F.greatest((F.col("_hi") - F.col("_lo")) * hot_rows / F.col("_n"), F.lit(1e-6).cast("decimal(38,6)")).alias("_w"),
-    )
-    chunked = base.join(F.broadcast(stats), group, "left").select(
-        *df.columns,
-        F.col("_lo").isNotNull().alias("_hot"),
-        F.coalesce(F.floor((F.col(pos) - F.col("_lo")) / F.col("_w")), F.lit(0)).cast("bigint").alias("_chunk"),
-    )
-
+    chunked = df.withColumn("_chunk", F.floor(position / width).cast("bigint"))
     w = Window.partitionBy(group, "_chunk").orderBy(*order)
     rows = chunked
     if dedup_key is not None:
         rows = rows.withColumn("_prev_key", F.lag(dedup_key).over(w)).where(
             F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col(dedup_key))
         ).drop("_prev_key")
-    nxt = {f"next_{v}": F.lead(v).over(w) for v in values}
-    nxt["_last"] = F.lead(F.lit(True)).over(w).isNull()
-    inner = rows.withColumns(nxt)
-
-    # First row of every hot chunk (copies are equal, so the minimum needs no
-    # deduplication), aggregated map-side before the shuffle: only one row per
-    # hot chunk and map task moves.  Then the first row of the following chunk.
-    heads = (
-        chunked.where("_hot")
-        .groupBy(group, "_chunk")
-        .agg(F.min_by(F.struct(*values), F.struct(*order)).alias("_head"))
-    )
-    hw = Window.partitionBy(group).orderBy("_chunk")
-    follow = heads.select(group, "_chunk", F.lead("_head").over(hw).alias("_follow"))
+    inner = rows.withColumns({f"next_{v}": F.lead(v).over(w) for v in values} | {"_last": F.lead(F.lit(True)).over(w).isNull()})
 
+    # First row of every chunk: copies are equal, so the minimum needs no deduplication.
+    heads = chunked.groupBy(group, "_chunk").agg(F.min_by(F.struct(*values), F.struct(*order)).alias("_head"))
+    follow = heads.select(group, "_chunk", F.lead("_head").over(Window.partitionBy(group).orderBy("_chunk")).alias("_follow"))
     joined = inner.join(follow, [group, "_chunk"], "left")
-    fill = F.col("_hot") & F.col("_last")
     out = joined.withColumns(
-        {f"next_{v}": F.when(fill, F.col(f"_follow.{v}")).otherwise(F.col(f"next_{v}")) for v in values}
+        {f"next_{v}": F.when(F.col("_last"), F.col(f"_follow.{v}")).otherwise(F.col(f"next_{v}")) for v in values}
     )
-    return out.drop("_hot", "_chunk", "_last", "_follow")
+    return out.drop("_chunk", "_last", "_follow")
 
 
 def assign_ids(df: DataFrame, order: list[str], start: int = 1, name: str = "seq", partitions: int | None = None) -> DataFrame:

@@ -21,12 +21,16 @@ from retailkit.sources.tables import read_table
 
 
 class RejectedWrite(ValueError):
-    """An append refused because rows break the table's rules."""
+    """An append refused because rows break the table's rules.
 
-    def __init__(self, table: str, violations: list):
-        self.violations = violations
-        shown = ", ".join(f"{r['rule']}@{r['key']}" for r in violations[:10])
-        super().__init__(f"append to {table} refused: {len(violations)}+ violations ({shown})")
+    ``report`` is the folder that lists every violation, ``count`` their number
+    and ``violations`` a few examples.
+    """
+
+    def __init__(self, table: str, report: str, count: int, violations: list):
+        self.report, self.count, self.violations = report, count, violations
+        shown = ", ".join(f"{r['rule']}@{r['key']}" for r in violations)
+        super().__init__(f"append to {table} refused: {count} violations, listed in {report} ({shown}, ...)")
 
 
 def table_location(root: str, name: str) -> str:
@@ -98,8 +102,8 @@ def append_rows(
     The new rows are checked against the not-null, value, length and JSON
     rules, the key (within the batch and against stored rows) and, for the
     parents given (by default the stored tables under ``target_root``), the
-    references.  Any violation raises :class:`RejectedWrite` and nothing is
-    written.  The check is one Spark job over the new rows and the keys of the
+    references.  The violations are listed in a report folder; any raises
+    :class:`RejectedWrite` and no row is appended.  The check is one Spark job over the new rows and the keys of the
     stored ones, not a scan of whole rows.
     """
     spec = TABLES[table]
@@ -120,8 +124,10 @@ def append_rows(
             if p == table:
                 ps[p] = ps[p].select(pc).unionByName(full.select(pc))
         checks.append(quality.check_references(full, spec, ps))
-    bad = reduce(DataFrame.unionByName, checks).limit(100).collect()
-    if bad:
-        raise RejectedWrite(table, [r.asDict() for r in bad])
+    report = versions.new_location(spark, f"append-violations/{table}")
+    reduce(DataFrame.unionByName, checks).write.parquet(report)
+    bad = spark.read.parquet(report)
+    if count := bad.count():
+        raise RejectedWrite(table, report, count, [r.asDict() for r in bad.take(10)])
     full.write.mode("append").parquet(table_location(target_root, table))
     return read_stored(spark, target_root, table)

@@ -33,13 +33,11 @@ def test_history_matches_sql(job, sql, spark, tables_dir, duck):
 
 
 @pytest.mark.parametrize("order_by", ["id", "happened_at"])
-def test_hot_customers_split_into_chunks_give_same_history(spark, tables_dir, order_by):
+def test_chunks_of_any_width_give_same_history(spark, tables_dir, order_by):
     ev = read_table(spark, tables_dir, "web_events")
-    plain = campaign_history(ev, order_by=order_by)
-    # A tiny threshold makes every customer with more than 5 events "hot",
-    # exercising the chunked windows and the boundary stitching.
-    split = campaign_history(ev, order_by=order_by, hot_rows=5)
-    assert_same_rows(rows_of(split), rows_of(plain))
+    one_chunk = campaign_history(ev, order_by=order_by, width=10**12)
+    assert_same_rows(rows_of(campaign_history(ev, order_by=order_by, width=50)), rows_of(one_chunk))
+    assert_same_rows(rows_of(campaign_history(ev, order_by=order_by)), rows_of(one_chunk))
 
 
 def _events(spark, rows):

@@ -91,6 +91,17 @@ def test_append_fills_defaults_and_refuses_bad_batches(spark, tables_dir, scratc
     assert storage.read_stored(spark, target, "web_events").count() == before + 1
 
 
+def test_refused_append_reports_every_violation(spark, tables_dir, scratch):
+    target = _fresh(scratch, "append-many")
+    storage.create_tables(spark, tables_dir, target, ["customers", "web_events"])
+    known = storage.read_stored(spark, target, "customers").select("id").first()[0]
+    # Made-up malformed payloads for the test.
+    bad = spark.range(9_100_000_000, 9_100_000_500).select("id", F.lit(known).alias("customer_id"), F.lit("{bad").alias("payload"))
+    with pytest.raises(storage.RejectedWrite) as err:
+        storage.append_rows(spark, bad, target, "web_events", now=dt.datetime(2026, 2, 1))
+    assert err.value.count == 500 == spark.read.parquet(err.value.report).count()
+
+
 def test_explicit_null_stays_null(spark):
     rows = spark.createDataFrame([(1, 2, 3, None)], "order_id bigint, product_id bigint, qty int, discount_pct decimal(5,4)")
     full = storage.with_defaults(rows.withColumn("price", F.lit(1)), "order_items")
