@@ -102,6 +102,24 @@ def parse(html: str) -> Node:
                 at = end.end() if end else len(html)
             elif tag not in VOID and not attributes.endswith("/"):
                 open_nodes.append(node)
+    return _joined(root)
+
+
+def _joined(root: Node) -> Node:
+    """The tree with the text of each block in one piece, whatever styles are set within it."""
+    order = [root]
+    for node in order:
+        order += node.children
+    for node in reversed(order):
+        merged: list[Node] = []
+        for c in node.children:
+            if c.tag in INLINE and not c.aside and not any(g.tag for g in c.children):
+                c = Node("", "".join(g.text for g in c.children))
+            if merged and not c.tag and not merged[-1].tag:
+                merged[-1].text += c.text
+            else:
+                merged.append(c)
+        node.children = merged
     return root
 
 
