@@ -93,7 +93,9 @@ def test_plans_stay_in_the_jvm(name, spark):
     df = getattr(jobs, name)(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [f for f in FORBIDDEN if f in plan]
-    assert "FileScan parquet" in plan
+    # The history jobs read and parse the events once, into a checkpoint that the plan starts from.
+    from_checkpoint = name in ("campaign_history_by_time", "history_key_violations")
+    assert ("Scan ExistingRDD" if from_checkpoint else "FileScan parquet") in plan
 
 
 def test_cohort_range_reaches_the_scan(spark):
