@@ -9,12 +9,16 @@ be changed by calling the underlying operators directly.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailkit.operators import attribution, cohorts, history, orders, payments, portfolio, quality, referrals, sequence, visibility
+from retailkit.operators import (
+    attribution, baskets, cohorts, forecast, history, orders, payments, portfolio, quality, referrals, sales, sequence, visibility, visits,
+)
 from retailkit.plans import history_store, ltv
 from retailkit.sources import partitions, snapshots, storage, versions
 from retailkit.sources.tables import distinct_events, read_table, read_tables
@@ -151,9 +155,54 @@ def payments_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return payments.payments_reconciliation(t["shop_orders"], t["payments"], revenue)
 
 
+def refunds_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Refunded orders, their revenue and net payments per 2025 cohort month, beside the paid revenue."""
+    t = _tables(spark, root, ["shop_orders", "payments", "order_items", "products"])
+    revenue = orders.order_revenue(t["order_items"], t["products"])
+    return payments.refunds_by_cohort(cohorts_2025(spark, root), t["shop_orders"], t["payments"], revenue)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in one paid order, with their lift over chance."""
+    return baskets.bought_together(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_items"))
+
+
+def customer_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of every customer, with the campaign that brought them and the paid orders they led to."""
+    return visits.customer_visits(read_table(spark, root, "web_events"), read_table(spark, root, "shop_orders"))
+
+
+def sales_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Store every sold line, unusable ones in quarantine, and return the usable ones."""
+    t = _tables(spark, root, ["shop_orders", "order_items", "products"])
+    path = versions.new_location(spark, "sales_facts")
+    sales.write_sales(sales.sold_lines(t["shop_orders"], t["order_items"], t["products"]), path)
+    return sales.read_facts(spark, path)
+
+
+def _paid_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """``customer_id, created_at, gross_revenue`` of every paid order with priced lines."""
+    t = _tables(spark, root, ["shop_orders", "order_items", "products"])
+    paid = t["shop_orders"].where(F.col("status") == orders.PAID).select(F.col("id").alias("order_id"), "customer_id", "created_at")
+    revenue = orders.order_revenue(t["order_items"], t["products"])
+    return paid.join(revenue, "order_id").select("customer_id", "created_at", "gross_revenue")
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue expected from each customer in the last quarter of 2025, beside what came."""
+    sold = _paid_revenue(spark, root).where("created_at IS NOT NULL")
+    return forecast.customer_value_forecast(sold, dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+
+
 # Referrals --------------------------------------------------------------------
 
 
+def referral_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Customers joined by referrals at any distance, with their origin and revenue."""
+    spending = _paid_revenue(spark, root).groupBy("customer_id").agg(F.sum("gross_revenue").alias("revenue"))
+    return referrals.referral_networks(read_table(spark, root, "customers"), spending)
+
+
 def referral_closure(spark: SparkSession, root: str) -> DataFrame:
     return referrals.referral_closure(read_table(spark, root, "customers"))
 
@@ -212,6 +261,11 @@ def history_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return history.history_key_violations(history.campaign_history(read_table(spark, root, "web_events")))
 
 
+def validate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the campaign history's declared key, reference and required columns."""
+    return history.validate_history(campaign_history(spark, root), read_table(spark, root, "customers"))
+
+
 # Portfolio reports ----------------------------------------------------------
 
 PROJECTS_AS_OF = "2026-01-01"
@@ -241,6 +295,10 @@ def search_projects(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.search_projects(read_table(spark, root, "projects"))
 
 
+def technology_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.technology_coverage(read_table(spark, root, "skills"), read_table(spark, root, "projects"))
+
+
 # Data quality -----------------------------------------------------------------
 
 
@@ -352,10 +410,13 @@ def cohort_rollup(spark: SparkSession, root: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------
 
 
+def _feed_path(root: str, name: str) -> str:
+    """A glob naming exactly the table's file or folder: a stream source needs a pattern or a folder, not a single file path."""
+    return f"{root.rstrip('/')}/{name}[.]parquet"
+
+
 def _event_feed(spark: SparkSession, root: str) -> DataFrame:
-    # A glob naming exactly the table's file or folder: a stream source needs a
-    # pattern or a folder, not a single file path.
-    return streaming_jobs.read_event_stream(spark, f"{root.rstrip('/')}/web_events[.]parquet", max_files_per_trigger=1)
+    return streaming_jobs.read_event_stream(spark, _feed_path(root, "web_events"), max_files_per_trigger=1)
 
 
 def _await(queries) -> None:
@@ -394,3 +455,13 @@ def stream_event_checks(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return streaming_jobs.read_event_checks(spark, f"{base}/report")
+
+
+def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Read the orders as a stream until caught up; return the sales of every day."""
+    base = versions.new_location(spark, "stream_daily_sales")
+    t = _tables(spark, root, ["order_items", "products"])
+    stored = versions.write_version(orders.order_revenue(t["order_items"], t["products"]), f"{base}/order_revenue", 0)
+    feed = streaming_jobs.read_order_stream(spark, _feed_path(root, "shop_orders"), max_files_per_trigger=1)
+    _await(streaming_jobs.stream_daily_sales(feed, spark.read.parquet(stored), f"{base}/daily", f"{base}/checkpoint"))
+    return streaming_jobs.read_daily_sales(spark, f"{base}/daily")

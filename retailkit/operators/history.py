@@ -21,9 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailkit.operators import quality
 from retailkit.operators.attribution import event_campaign
 from retailkit.operators.sequence import DAY, ID_BLOCK, next_in_group, time_position
-from retailkit.schemas import HISTORY_COLUMNS
+from retailkit.schemas import CAMPAIGN_HISTORY, HISTORY_COLUMNS
 from retailkit.session import checkpoint_dir
 
 MODES = ("row", "statement")
@@ -114,3 +115,13 @@ def history_key_violations(history: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
     )
+
+
+def validate_history(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """``table, rule, key`` for every violation of the history's declared key, reference and required columns.
+
+    ``history`` is read once per kind of rule, so it should be stored.
+    """
+    spec = CAMPAIGN_HISTORY
+    found = quality.check_row_rules(history, spec).unionByName(quality.check_unique(history, spec))
+    return found.unionByName(quality.check_references(history, spec, {"customers": customers}))

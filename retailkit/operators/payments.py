@@ -61,3 +61,26 @@ def payments_reconciliation(orders: DataFrame, payments: DataFrame, revenue: Dat
         "first_paid_at",
         "last_paid_at",
     )
+
+
+def refunds_by_cohort(cohort: DataFrame, orders: DataFrame, payments: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Refunds of each cohort month beside its paid revenue.
+
+    Columns: ``cohort_month, refunded_orders, refunded_revenue, net_payments``
+    (of the refunded orders, negative amounts subtracting) and ``paid_revenue``.
+    ``cohort`` has one row per customer.  A month without refunds has zeros.
+    Refunded and paid orders are read and joined to their revenue once.
+    """
+    o = orders.where(F.col("status").isin(*RECONCILED_STATUSES)).select(F.col("id").alias("order_id"), "customer_id", "status")
+    rev = revenue.select("order_id", "gross_revenue")
+    refunded = F.col("status") == "refunded"
+    valued = o.join(rev, "order_id", "left").join(payment_totals(payments).select("order_id", "paid_amount"), "order_id", "left")
+    per_customer = valued.groupBy("customer_id").agg(
+        F.count_if(refunded).alias("refunded_orders"),
+        F.sum(F.when(refunded, F.col("gross_revenue"))).alias("refunded_revenue"),
+        F.sum(F.when(refunded, F.col("paid_amount"))).alias("net_payments"),
+        F.sum(F.when(~refunded, F.col("gross_revenue"))).alias("paid_revenue"),
+    )
+    money = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(24,2)").alias(c) for c in ("refunded_revenue", "net_payments", "paid_revenue")]
+    count = F.coalesce(F.sum("refunded_orders"), F.lit(0)).cast("bigint").alias("refunded_orders")
+    return cohort.join(per_customer, "customer_id", "left").groupBy("cohort_month").agg(count, *money)

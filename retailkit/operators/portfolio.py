@@ -74,3 +74,21 @@ def search_projects(projects: DataFrame, terms=SEARCH_TERMS, person_id=None) ->
         cond = c if cond is None else (cond | c)
     out = _person(projects, person_id).where(F.coalesce(cond, F.lit(False))).select("person_id", "id", "title")
     return out.orderBy("title", "id")
+
+
+def _technology(name: Column) -> Column:
+    return F.lower(F.btrim(name, F.lit(" \t\r\n")))
+
+
+def technology_coverage(skills: DataFrame, projects: DataFrame) -> DataFrame:
+    """``technology, people, projects, open_projects``: who knows a technology and what uses it.
+
+    Names are compared in lower case without outer white space; empty ones are
+    ignored.  People and projects count once per technology.  Both tables are
+    reduced to the same columns, so that one grouping counts them together.
+    """
+    known = skills.select(_technology(F.col("name")).alias("technology"), "person_id").distinct()
+    known = known.select("technology", F.col("person_id").isNotNull().cast("int").alias("people"), F.lit(0).alias("projects"), F.lit(0).alias("open_projects"))
+    stack = F.array_distinct(F.transform(F.split("tech_stack", ","), _technology))
+    used = projects.select(F.explode(stack).alias("technology"), F.lit(0).alias("people"), F.lit(1).alias("projects"), F.col("end_date").isNull().cast("int").alias("open_projects"))
+    return known.union(used).where("technology != ''").groupBy("technology").agg(*(F.sum(c).alias(c) for c in ("people", "projects", "open_projects")))

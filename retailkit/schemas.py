@@ -164,6 +164,14 @@ HISTORY_SCHEMA = _struct(
     ("current", BOOL),
 )
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
+CAMPAIGN_HISTORY = TableSpec(
+    "customer_campaign_history",
+    HISTORY_SCHEMA,
+    key=("customer_id", "campaign", "valid_from"),
+    required=("customer_id", "campaign", "valid_from", "current"),
+    references=(("customer_id", "customers", "id"),),
+    defaults={"current": "true"},
+)
 
 # Columns of the cohort lifetime-value report and its stored snapshot.
 LTV_COLUMNS = [

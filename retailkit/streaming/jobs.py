@@ -1,6 +1,6 @@
-"""Structured Streaming jobs over the web event feed.
+"""Structured Streaming jobs over the feeds of web events and orders.
 
-All three jobs are restartable: progress lives in the checkpoint folder, and
+All jobs are restartable: progress lives in the checkpoint folder, and
 every write is either a file sink (exactly-once through its commit log) or a
 ``foreachBatch`` write keyed by the micro-batch id that is skipped when that
 batch already committed, so replaying a batch after a failure changes
@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from retailkit.functions.json import campaign_from_map, payload_map
 from retailkit.functions.text import key_text
 from retailkit.operators import quality
+from retailkit.operators.orders import PAID
 from retailkit.plans import history_store
-from retailkit.schemas import WEB_EVENTS
+from retailkit.schemas import SHOP_ORDERS, WEB_EVENTS
 from retailkit.sources import versions
 
 REPORT_SCHEMA = "table string, rule string, key string"
@@ -163,6 +164,53 @@ def _read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
     return spark.read.schema(empty.schema).option("basePath", base.rstrip("/")).parquet(*paths).select(*empty.columns)
 
 
+# Daily sales --------------------------------------------------------------------
+
+
+DAILY_SCHEMA = "day date, orders bigint, revenue decimal(24,2), margin decimal(24,2)"
+
+
+def read_order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream shop orders from Parquet files under ``path`` (a folder or a glob)."""
+    r = spark.readStream.schema(SHOP_ORDERS.schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return r.parquet(path)
+
+
+def stream_daily_sales(orders: DataFrame, revenue: DataFrame, daily_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the daily sales at ``daily_path`` current with the orders that arrive.
+
+    ``revenue`` holds ``order_id, gross_revenue, cogs`` of every order; as each
+    micro-batch is joined with it, it should be a stored table.  Micro-batch
+    ``b`` is reduced to one row per day and added to the latest version below
+    ``b + 1``, which gives version ``b + 1``.  A replayed batch whose version is
+    complete is left alone, so no order counts twice.  The table has one row per
+    calendar day, whatever the number of orders.
+    """
+    paid = orders.where((F.col("status") == PAID) & F.col("created_at").isNotNull()).select("id", F.to_date("created_at").alias("day"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if versions.is_complete(spark, versions.version_path(daily_path, batch_id + 1)):
+            return
+        sold = batch.join(revenue, F.col("id") == F.col("order_id"))
+        new = sold.select("day", F.lit(1).cast("bigint").alias("orders"), F.col("gross_revenue").alias("revenue"), (F.col("gross_revenue") - F.col("cogs")).alias("margin"))
+        before = versions.latest(spark, daily_path, before=batch_id + 1)
+        if before is not None:
+            new = new.unionByName(spark.read.schema(DAILY_SCHEMA).parquet(versions.version_path(daily_path, before)))
+        sums = [F.sum("orders").alias("orders"), *(F.sum(c).cast("decimal(24,2)").alias(c) for c in ("revenue", "margin"))]
+        versions.write_version(new.groupBy("day").agg(*sums), daily_path, batch_id + 1)
+
+    return _start(paid.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger)
+
+
+def read_daily_sales(spark: SparkSession, daily_path: str) -> DataFrame:
+    """``day, orders, revenue, margin`` as of the latest complete micro-batch."""
+    stored = versions.read_latest(spark, daily_path, DAILY_SCHEMA)
+    return spark.createDataFrame([], DAILY_SCHEMA) if stored is None else stored
+
+
 # Running rule checks --------------------------------------------------------------
 
 
@@ -210,8 +258,6 @@ def stream_event_checks(
 
 def read_event_checks(spark: SparkSession, report_path: str) -> DataFrame:
     rows = spark.read.schema(REPORT_SCHEMA).parquet(f"{report_path}/rows")
-    if not versions.exists(spark, f"{report_path}/unique"):
-        return rows
-    ids = spark.read.schema("id bigint").parquet(f"{report_path}/unique/batch=*").distinct()
+    ids = _read_batches(spark, f"{report_path}/unique", "id bigint").distinct()
     repeats = ids.select(F.lit("web_events").alias("table"), F.lit("unique").alias("rule"), F.col("id").cast("string").alias("key"))
     return rows.unionByName(repeats)
