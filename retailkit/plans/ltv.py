@@ -33,6 +33,7 @@ from retailkit.operators.cohorts import RETENTION_MONTHS, cohorts
 from retailkit.operators.orders import first_orders, metric_orders
 from retailkit.operators.referrals import referral_closure, referral_influence
 from retailkit.schemas import LTV_COLUMNS, check_profile
+from retailkit.session import checkpoint_dir
 
 DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2025-12-31"
@@ -137,46 +138,40 @@ def _trailing_mean(value: str, rank: str, scale: int, partition: tuple[str, ...]
 def _whole_cohort(base: DataFrame) -> DataFrame:
     """Report grain with whole-cohort month values repeated on each row.
 
-    One aggregation of the customer frame gives, per report row, the
-    customer and order counts plus that row's share of revenue, margin and
-    retention (every customer belongs to exactly one row).  Month values are
-    window sums of those shares over the month's rows, and the moving average
-    sums the shares over the current and two previous months that have a
-    metric order.  All of this runs on the grouped result (at most months x
-    campaigns x referral-count rows) as one chain, so the metric pipeline
-    below it is computed once.
+    One aggregation of the customer frame gives, per report row, the customer
+    and order counts plus that row's share of revenue, margin and retention
+    (every customer belongs to exactly one row).  These rows are checkpointed,
+    then summed to months.  Ranks and moving averages run over the months, of
+    which the calendar bounds the number, and are broadcast back to the rows.
     """
+    checkpoint_dir(base.sparkSession)
+    flags = [f"m{i}" for i in range(RETENTION_MONTHS)]
     grouped = base.groupBy("cohort_month", "campaign", "direct_refs", "indirect_refs").agg(
         F.count("n_orders").alias("customers"),
         F.coalesce(F.sum("n_orders"), F.lit(0)).alias("orders"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("_rev"),
-        F.coalesce(F.sum("margin"), F.lit(0)).alias("_mar"),
-        *[F.count_if(F.coalesce(F.col(f"f{i}"), F.lit(False))).alias(f"_m{i}") for i in range(RETENTION_MONTHS)],
-    )
-    scale = max(grouped.schema["_rev"].dataType.scale, grouped.schema["_mar"].dataType.scale)
-    month = Window.partitionBy("cohort_month")
-    per_month = grouped.withColumns(
-        {
-            "_buyers": F.sum("customers").over(month),
-            "revenue": F.sum("_rev").over(month),
-            "margin": F.sum("_mar").over(month),
-            **{f"m{i}": F.sum(f"_m{i}").over(month) for i in range(RETENTION_MONTHS)},
-        }
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+        F.coalesce(F.sum("margin"), F.lit(0)).alias("margin"),
+        *[F.count_if(F.coalesce(F.col(f"f{i}"), F.lit(False))).alias(m) for i, m in enumerate(flags)],
+    ).checkpoint()
+    scale = max(grouped.schema["revenue"].dataType.scale, grouped.schema["margin"].dataType.scale)
+    months = grouped.groupBy("cohort_month").agg(*(F.sum(c).alias(c) for c in ("customers", "revenue", "margin", *flags)))
+    months = months.withColumn("_rank", _sold_rank(F.col("cohort_month"), F.col("customers") > 0)).select(
+        "cohort_month",
+        cents(F.col("revenue")).alias("revenue"),
+        cents(F.col("margin")).alias("margin"),
+        _trailing_mean("revenue", "_rank", scale).alias("rev_ma3"),
+        _trailing_mean("margin", "_rank", scale).alias("mar_ma3"),
+        *flags,
     )
-    ranked = per_month.withColumn("_rank", _sold_rank(F.col("cohort_month"), F.col("_buyers") > 0))
-    return ranked.select(
+    rows = grouped.select(
         "cohort_month",
         "campaign",
         "customers",
         "orders",
-        cents(F.col("revenue")).alias("revenue"),
-        cents(F.col("margin")).alias("margin"),
-        _trailing_mean("_rev", "_rank", scale).alias("rev_ma3"),
-        _trailing_mean("_mar", "_rank", scale).alias("mar_ma3"),
-        *[F.col(f"m{i}") for i in range(RETENTION_MONTHS)],
         F.coalesce(F.col("direct_refs"), F.lit(0)).alias("direct_refs"),
         F.coalesce(F.col("indirect_refs"), F.lit(0)).alias("indirect_refs"),
     )
+    return rows.join(F.broadcast(months), "cohort_month")
 
 
 def _additive(base: DataFrame) -> DataFrame:
@@ -276,18 +271,19 @@ def cohort_rollup(overview: DataFrame, with_level: bool = False) -> DataFrame:
     """Revenue and margin summed per (month, campaign), per month and overall.
 
     Over the default report the sums add whole-cohort values repeated on each
-    row, so they over-count; that is kept.  The grand total is a global
-    aggregate, which yields its row (of NULLs) also for an empty input.
+    row, so they over-count; that is kept.  The grand total has a row (of NULLs)
+    also for an empty input.
     ``with_level`` adds ``level`` 0/1/2 so that a NULL-campaign group and a
     month subtotal stay apart.
     """
-    sums = [F.sum("revenue").cast("decimal(24,2)").alias("revenue"), F.sum("margin").cast("decimal(24,2)").alias("margin")]
-    parts = overview.rollup("cohort_month", "campaign").agg(F.grouping_id().alias("gid"), *sums).where("gid < 3")
-    parts = parts.select("cohort_month", "campaign", F.when(F.col("gid") == 0, 0).otherwise(1).alias("level"), "revenue", "margin")
-    total = overview.agg(*sums).select(
-        F.lit(None).cast("date").alias("cohort_month"), F.lit(None).cast("string").alias("campaign"), F.lit(2).alias("level"), "revenue", "margin"
+    sums = [F.sum(c).cast("decimal(24,2)").alias(c) for c in ("revenue", "margin")]
+    level = F.when(F.grouping_id() == 3, 2).otherwise(F.grouping_id()).cast("int")
+    out = overview.rollup("cohort_month", "campaign").agg(level.alias("level"), *sums)
+    # The overview is computed once; a row of NULLs stands for the grand total of an empty one.
+    nothing = overview.sparkSession.range(1).select(
+        F.lit(None).cast("date"), F.lit(None).cast("string"), F.lit(2), *[F.lit(None).cast("decimal(24,2)")] * 2
     )
-    out = parts.unionByName(total).withColumn("level", F.col("level").cast("int"))
+    out = out.union(nothing).groupBy("cohort_month", "campaign", "level").agg(*sums)
     out = out.orderBy(F.col("cohort_month").asc_nulls_last(), F.col("campaign").asc_nulls_last(), "level")
     cols = ["cohort_month", "campaign", "level", "revenue", "margin"] if with_level else ["cohort_month", "campaign", "revenue", "margin"]
     return out.select(*cols)

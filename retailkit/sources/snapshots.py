@@ -32,13 +32,15 @@ def materialize_overview(spark: SparkSession, tables: dict[str, DataFrame], path
     current = read_overview(spark, path)
     if current is not None:
         return current.select(*LTV_COLUMNS)
-    versions.write_version(ltv_by_cohort(tables, start, end), path, 0, SNAPSHOT_SORT)
+    versions.write_next(ltv_by_cohort(tables, start, end), path, SNAPSHOT_SORT)
     return read_overview(spark, path).select(*LTV_COLUMNS)
 
 
 def refresh_overview(spark: SparkSession, tables: dict[str, DataFrame], path: str, start, end) -> DataFrame:
-    """Recompute the report in full into the next version and return it."""
-    latest = versions.latest(spark, path)
-    nxt = 0 if latest is None else latest + 1
-    versions.write_version(ltv_by_cohort(tables, start, end), path, nxt, SNAPSHOT_SORT)
-    return spark.read.parquet(versions.version_path(path, nxt)).select(*LTV_COLUMNS)
+    """Recompute the report in full into a version of its own and return it.
+
+    Refreshes may overlap: each writes its own folder, and readers get one of
+    them whole.
+    """
+    written = versions.write_next(ltv_by_cohort(tables, start, end), path, SNAPSHOT_SORT)
+    return spark.read.parquet(written).select(*LTV_COLUMNS)

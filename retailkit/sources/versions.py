@@ -6,7 +6,9 @@ committer writes ``_SUCCESS`` only after every task has committed, so a
 version counts as complete once that marker exists.  Readers pick the highest
 complete version; a writer never touches an existing version, so a reader is
 never exposed to a partial or mixed table, and replaying a write of the same
-version number is a no-op.
+version number is a no-op.  Writers that run side by side and choose their
+numbers themselves use :func:`write_next`, whose folders also have a name of
+their own, so that none overwrites another.
 
 File-system access goes through Hadoop's ``FileSystem`` of the session, so
 the same code works on local disk, HDFS or object stores.
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailkit.session import checkpoint_dir
 
-_NUMBERED = r"^{prefix}(\d{{10}})$"
+_NUMBERED = r"^{prefix}(\d{{10}})(-[0-9a-f]+)?$"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,8 +41,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def versions(spark: SparkSession, base: str, prefix: str = "v=") -> list[int]:
-    """Complete version numbers under ``base`` (folders ``<prefix>NNNNNNNNNN``), ascending."""
+def _complete(spark: SparkSession, base: str, prefix: str = "v=") -> list[tuple[int, str]]:
+    """Number and path of the complete versions under ``base``, ascending."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return []
@@ -49,10 +51,15 @@ def versions(spark: SparkSession, base: str, prefix: str = "v=") -> list[int]:
     for st in fs.listStatus(p):
         m = pattern.match(st.getPath().getName())
         if m and st.isDirectory() and is_complete(spark, st.getPath().toString()):
-            out.append(int(m.group(1)))
+            out.append((int(m.group(1)), st.getPath().toString()))
     return sorted(out)
 
 
+def versions(spark: SparkSession, base: str, prefix: str = "v=") -> list[int]:
+    """Complete version numbers under ``base`` (folders ``<prefix>NNNNNNNNNN``), ascending."""
+    return [n for n, _ in _complete(spark, base, prefix)]
+
+
 def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/v={version:010d}"
 
@@ -73,12 +80,20 @@ def write_version(df: DataFrame, base: str, version: int, sort_by: list[str] | N
     return path
 
 
+def write_next(df: DataFrame, base: str, sort_by: list[str]) -> str:
+    """Write ``df`` as the version after the latest one, in a folder that no other writer uses."""
+    last = latest(df.sparkSession, base)
+    path = f"{version_path(base, 0 if last is None else last + 1)}-{uuid.uuid4().hex}"
+    df.sortWithinPartitions(*sort_by).write.parquet(path)
+    return path
+
+
 def read_latest(spark: SparkSession, base: str, schema=None) -> DataFrame | None:
-    v = latest(spark, base)
-    if v is None:
+    found = _complete(spark, base)
+    if not found:
         return None
     r = spark.read.schema(schema) if schema is not None else spark.read
-    return r.parquet(version_path(base, v))
+    return r.parquet(found[-1][1])
 
 
 def store_root(spark: SparkSession) -> str:
