@@ -3,13 +3,13 @@
 The corpus is counted in blocks of equally many words.  The sources claim
 blocks with their target sizes, and the blocks go to the highest quotients
 ``claim / (k + 1/2)``, so whole numbers of blocks follow the targets as closely
-as they can.  A source's blocks are dealt to its shards (bounded groups of
-documents, chosen by a seeded hash) in the same way, with the shards' sizes as
-claims.  Within a shard the documents are lined up in seeded order and the quota
-is taken from the front, starting over when the line ends.
+as they can.  A source's blocks are dealt to its regions in the same way, and a
+region's to its shards (bounded groups of documents, chosen by a seeded hash),
+with their sizes as claims.  Within a shard the documents are lined up in seeded
+order and the quota is taken from the front, starting over when the line ends.
 
 Everything is a DataFrame expression.  What passes through one task has a row
-for each source, or for each shard of one source.
+for each source, for each region of one source, or for each shard of one region.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from retailkit.llm.common import WORD, fixed, replaced, whole
 BLOCK = 16  # words of a block
 SHARD_WORDS = 32_768  # about the words of a shard
 SHARD_DOCS = 256  # about the documents of a shard
+REGION = 4096  # shards of a source that share out blocks among themselves
 WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3  # most times that a source may be repeated
 
@@ -103,8 +104,12 @@ def mix(docs: DataFrame, seed: int = 0, weights=WEIGHTS, max_passes: int = MAX_P
     # Keyed by a hash, the join shuffles both sides if the sources are many; a hot source's rows can then be split.
     from_source = (F.xxhash64("from") == F.xxhash64("source")) & F.col("from").eqNullSafe(F.col("source"))
     placed = sized.join(sources, from_source).withColumn("shard", F.pmod("draw", "shards"))
-    per_shard = placed.groupBy("place", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
-    dealt = apportion(per_shard, ["place"], "shard", "shard_size", F.col("source_quota"))
+    region = F.floor(F.col("shard") / REGION).alias("region")
+    per_shard = fixed(placed.groupBy("place", region, "shard", "source_quota").agg(F.sum("size").alias("shard_size")))
+    regions = per_shard.groupBy("place", "region", "source_quota").agg(F.sum("shard_size").alias("region_size"))
+    regions = apportion(regions, ["place"], "region", "region_size", F.col("source_quota"))
+    per_shard = per_shard.join(regions.select("place", "region", F.col("quota").alias("region_quota")), ["place", "region"])
+    dealt = apportion(per_shard, ["place", "region"], "shard", "shard_size", F.col("region_quota"))
     total = F.least(F.col("quota") * BLOCK, F.col("shard_size") * max_passes)
     dealt = dealt.select("place", "shard", "shard_size", total.alias("total"))
 
