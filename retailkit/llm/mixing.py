@@ -94,7 +94,7 @@ def mix(docs: DataFrame, seed: int = 0, weights=WEIGHTS, max_passes: int = MAX_P
     sized = docs.select(
         F.struct("*").alias("row"), F.col("source").alias("from"), size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     )
-    sizes = sized.groupBy(F.col("from").alias("source")).agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
+    sizes = fixed(sized.groupBy(F.col("from").alias("source")).agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs")))
     shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.ceil(F.col("source_docs") / SHARD_DOCS))
     targets = source_targets(sizes, weights, max_passes).withColumn("everything", F.lit(0))
     blocks = F.round(F.sum("source_size").over(_whole_partition(Window.partitionBy("everything"))) / BLOCK)
