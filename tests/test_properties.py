@@ -77,7 +77,7 @@ ANALYTIC_JOBS = [
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_")
     and name not in {
-        "stream_campaign_history", "stream_campaign_history_statement", "ingest_events", "stream_event_checks",
+        "stream_campaign_history", "stream_campaign_history_statement", "ingest_events", "stream_event_checks", "stream_daily_sales",
         "load_tables", "materialize_overview", "refresh_overview", "cohort_rollup", "validate_tables",
         "campaign_history", "customer_events_session", "assign_ids",
     }
@@ -93,8 +93,12 @@ def test_plans_stay_in_the_jvm(name, spark):
     df = getattr(jobs, name)(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [f for f in FORBIDDEN if f in plan]
-    # The history jobs read and parse the events once, into a checkpoint that the plan starts from.
-    from_checkpoint = name in ("campaign_history_by_time", "history_key_violations")
+    # These jobs read their tables once, into a checkpoint that the plan starts from.  What leads to the
+    # whole-cohort reports' checkpoint is seen in the plan of the additive report, which shares it.
+    from_checkpoint = name in (
+        "campaign_history_by_time", "history_key_violations", "bought_together",
+        "ltv_by_cohort", "ltv_by_cohort_mysql", "ltv_by_cohort_sqlserver", "ltv_by_cohort_unwrapped",
+    )
     assert ("Scan ExistingRDD" if from_checkpoint else "FileScan parquet") in plan
 
 
