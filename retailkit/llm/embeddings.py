@@ -7,7 +7,7 @@ retrieved from inverted lists: a vector is listed under every pair of its
 candidate pair is verified by its cosine in double precision.
 
 Equal vectors are merged first.  A long list is cut into blocks and all pairs of
-blocks are compared, each in a task of its own, so no task holds a whole list.
+blocks are compared independently, so no task holds a whole list.
 Pairs are counted where they are found and never written out: a block returns a
 row for each of its vectors, with the number of links and one link that connects
 it to its part of the block.
@@ -28,6 +28,7 @@ from retailkit.operators.components import connected_components
 NEAREST = 5  # pivots that describe a vector
 PIVOTS = (32, 2048)  # fewest and most pivots; between them, the square root of the vectors' number
 BLOCK = 1024  # vectors of a list that are compared at a time
+BATCH = 8192  # about the rows of lists that one call compares
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -107,24 +108,36 @@ def _links(groups: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     pairs = F.when(F.size("near") > 1, pairs).otherwise(F.array(F.struct(F.lit(-1).alias("p"), F.lit(-1).alias("q"))))
     listed = fixed(described.select("label", "length", F.explode(pairs).alias("pair"), "id", "copies", "vector", "near").select("label", "length", "pair.p", "pair.q", "id", "copies", "vector", "near"))
     key = ["label", "length", "p", "q"]
-    sizes = listed.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(F.struct(*key).alias("list"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    sizes = listed.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(F.struct(*key).alias("list"), "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     blocked = listed.join(sizes, (F.xxhash64(*key) == F.xxhash64("list")) & (F.struct(*key) == F.col("list")))
     blocked = blocked.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     blocked = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     blocked = blocked.withColumn("lo", F.least("own", "other")).withColumn("hi", F.greatest("own", "other"))
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id")
-        own, ids = block["own"].to_numpy(), block["id"].to_numpy()
-        unit, near = _unit(np.array(block["vector"].tolist(), float)), np.array(block["near"].tolist())
-        close = unit @ unit.T >= least
-        close &= ~_shared_earlier(near, near, block["q"].iloc[0], block["p"].iloc[0])
-        np.fill_diagonal(close, False)
-        if block["lo"].iloc[0] != block["hi"].iloc[0]:
-            close &= own[:, None] != own[None, :]
-        found = close @ block["copies"].to_numpy()
-        some = found > 0
-        return pd.DataFrame({"id": ids[some], "found": found[some], "to": _smallest_linked(close, ids)[some]})
-
-    found = fixed(blocked.select(*key, "lo", "hi", "own", "id", "copies", "vector", "near").groupBy(*key, "lo", "hi").applyInPandas(compare, "id long, found long, to long"))
+    # Most lists are short, so a task is handed many at a time.
+    rows = sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    blocked = blocked.withColumn("batch", F.pmod(F.xxhash64(*key, "lo", "hi"), F.lit(rows // BATCH + 1)))
+
+    def compare(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values("id")
+        p, q, own, split, ids, copies = (batch[c].to_numpy() for c in ("p", "q", "own", "split", "id", "copies"))
+        vectors, near = batch["vector"].to_numpy(), batch["near"].to_numpy()
+        out = [(ids[:0], copies[:0], ids[:0])]
+        for at in batch.groupby([*key, "lo", "hi"], sort=False).indices.values():
+            unit = _unit(np.stack(vectors[at]).astype(float))
+            close = unit @ unit.T >= least
+            np.fill_diagonal(close, False)
+            if split[at[0]]:
+                close &= own[at, None] != own[None, at]
+            some = close.any(1)
+            if some.any():
+                at, close = at[some], close[np.ix_(some, some)]
+                pivots_of = np.stack(near[at])
+                close &= ~_shared_earlier(pivots_of, pivots_of, q[at[0]], p[at[0]])
+                some = close.any(1)
+                out.append((ids[at][some], (close @ copies[at])[some], _smallest_linked(close, ids[at])[some]))
+        return pd.DataFrame(dict(zip(("id", "found", "to"), map(np.concatenate, zip(*out)))))
+
+    blocked = blocked.select("batch", *key, "lo", "hi", (F.col("lo") != F.col("hi")).alias("split"), "own", "id", "copies", "vector", "near")
+    found = fixed(blocked.groupBy("batch").applyInPandas(compare, "id long, found long, to long"))
     return found.groupBy("id").agg(F.sum("found").alias("found")), found.select(F.col("id").alias("a"), F.col("to").alias("b"))
