@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from retailkit.llm.common import fixed, whole
 
 SAMPLES = 4  # pages of a host that its wrapper is induced from
-MOST_NODES = 800  # nodes of a sample page that are aligned
+STRETCH = 16  # neighbouring children that are aligned at a time
+LEVELS = 100  # levels of a page that are aligned one by one
 WRAPPER_ROWS = 50_000  # hosts whose wrappers are sent to every task; beyond that they are joined by a shuffle
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<", re.S)
@@ -54,11 +55,12 @@ CLOSED_BY = {"p": frozenset("p div ul ol table section article h1 h2 h3 h4 h5 h6
 
 @dataclass
 class Node:
-    """An element, or a text if ``tag`` is empty."""
+    """An element, or a text if ``tag`` is empty; ``shape`` is a hash of all tags from here down."""
 
     tag: str
     text: str = ""
     aside: bool = False
+    shape: int = 0
     children: list[Node] = field(default_factory=list)
 
 
@@ -92,7 +94,9 @@ def parse(html: str) -> Node:
                 if tag in INLINE and open_nodes[i].tag not in INLINE:
                     break  # the end of a style does not end the block around it
         elif tag not in ("html", "body"):
-            block = max((i for i, n in enumerate(open_nodes) if n.tag not in INLINE), default=0)
+            block = len(open_nodes) - 1
+            while open_nodes[block].tag in INLINE:
+                block -= 1
             if tag in CLOSED_BY.get(open_nodes[block].tag, ()):
                 del open_nodes[block:]
             node = Node(tag, aside=_is_aside(tag, attributes))
@@ -123,38 +127,65 @@ def _joined(root: Node) -> Node:
     return root
 
 
+def _stretches(a: list[Node], b: list[Node]):
+    """Stretches of two lists of children to be aligned with each other: the first halves from the start, the others from the end."""
+    half = min(len(a), len(b)) // 2 if max(len(a), len(b)) > STRETCH else 0
+    for i in range(0, half, STRETCH):
+        yield a[i : min(i + STRETCH, half)], b[i : min(i + STRETCH, half)]
+    for i in range(0, min(len(a), len(b)) - half, STRETCH):
+        yield a[max(len(a) - i - STRETCH, half) : len(a) - i], b[max(len(b) - i - STRETCH, half) : len(b) - i]
+
+
 def _matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Simple tree matching: the most nodes of two trees that pair up in order under paired parents, and the text pairs among them."""
     if not a.tag:
         return 1 + (a.text == b.text), [(a, b)]
-    # best[j]: the best pairing of the children of a so far with the first j children of b
-    best: list[tuple[int, tuple]] = [(0, ())] * (len(b.children) + 1)
-    for x in a.children:
-        row = [best[0]]
-        for j, y in enumerate(b.children):
-            choice = max(best[j + 1], row[j], key=lambda c: c[0])
-            if x.tag == y.tag and x.aside == y.aside:
-                size, pairs = _matched(x, y)
-                if best[j][0] + size > choice[0]:
-                    choice = (best[j][0] + size, (best[j][1], pairs))
-            row.append(choice)
-        best = row
-    size, chain = best[-1]
-    pairs: list[tuple[Node, Node]] = []
-    while chain:
-        chain, own = chain
-        pairs += own
-    return size + 1, pairs
-
-
-def _pruned(root: Node) -> Node:
-    """The first :data:`MOST_NODES` nodes, level by level."""
-    level, left = [root], MOST_NODES
-    while level:
-        for node in level:
-            node.children = node.children[: max(left, 0)]
-            left -= len(node.children)
+    total, pairs = 1, []
+    if a.shape == b.shape:  # every node has its partner
+        for x, y in zip(a.children, b.children):
+            size, found = _matched(x, y)
+            total += size
+            pairs += found
+        return total, pairs
+    for mine, others in _stretches(a.children, b.children):
+        # best[j]: the best pairing of the children of a so far with the first j children of b
+        best: list[tuple[int, tuple]] = [(0, ())] * (len(others) + 1)
+        for x in mine:
+            row = [best[0]]
+            for j, y in enumerate(others):
+                choice = max(best[j + 1], row[j], key=lambda c: c[0])
+                if x.tag == y.tag and x.aside == y.aside:
+                    size, found = _matched(x, y)
+                    if best[j][0] + size > choice[0]:
+                        choice = (best[j][0] + size, (best[j][1], found))
+                row.append(choice)
+            best = row
+        size, chain = best[-1]
+        total += size
+        while chain:
+            chain, own = chain
+            pairs += own
+    return total, pairs
+
+
+def _folded(root: Node) -> Node:
+    """The tree with its shapes and at most :data:`LEVELS` levels: texts from further down are children of the last one."""
+    level = [root]
+    for _ in range(LEVELS):
         level = [c for n in level for c in n.children]
+    for node in level:
+        texts, stack = [], node.children[::-1]
+        while stack:
+            below = stack.pop()
+            stack += below.children[::-1]
+            if not below.tag:
+                texts.append(below)
+        node.children = texts
+    order = [root]
+    for node in order:
+        order += node.children
+    for node in reversed(order):
+        node.shape = hash((node.tag, node.aside, *(c.shape for c in node.children)))
     return root
 
 
@@ -164,7 +195,7 @@ def _constant(text: str) -> int:
 
 def induce(pages: list[str]) -> list[int]:
     """Checksums of the texts that aligned pages repeat in the same place; none for fewer than two different pages."""
-    trees = [_pruned(parse(p)) for p in sorted(set(pages))]
+    trees = [_folded(parse(p)) for p in sorted(set(pages))]
     pairs = zip(trees, trees[1:] + trees[:1]) if len(trees) > 1 else ()
     return sorted({_constant(a.text) for x, y in pairs for a, b in _matched(x, y)[1] if a.text == b.text and a.text.strip()})
 

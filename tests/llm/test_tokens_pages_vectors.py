@@ -80,6 +80,15 @@ def test_page_texts(spark):
     assert (got[10], got[11], got[12]) == ("Head Body text", "", "plain < text")
 
 
+def test_wrappers_cover_long_and_deep_pages():
+    # Made-up pages: thousands of blocks between the repeated ones, and elements that are never closed.
+    page = lambda k, n: f"<p>Top line</p>{''.join(f'<p>Story {k} part {i}</p>' for i in range(n))}<div>Read our other stories</div>"
+    wrapper = frozenset(pages.induce([page(1, 3000), page(2, 4000), page(3, 20)]))
+    assert pages.main_text(page(9, 2), wrapper) == "Story 9 part 0 Story 9 part 1"
+    deep = ["<div>" * 20_000 + f"<p>Text {k}</p><p>Same end</p>" for k in range(3)]
+    assert pages.main_text(deep[0], frozenset(pages.induce(deep))) == "Text 0"
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_similar_vectors_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embeddings, "BLOCK", block)
