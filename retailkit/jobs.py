@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailkit.operators import (
-    attribution, baskets, cohorts, forecast, history, orders, payments, portfolio, quality, referrals, sales, sequence, visibility, visits,
+    attribution, baskets, cohorts, credit, forecast, history, orders, payments, portfolio, quality, referrals, sales, sequence, visibility, visits,
 )
 from retailkit.plans import history_store, ltv
 from retailkit.sources import partitions, snapshots, storage, versions
@@ -181,11 +181,15 @@ def sales_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _paid_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """``customer_id, created_at, gross_revenue`` of every paid order with priced lines."""
+    """``customer_id, created_at, gross_revenue, cogs`` of every paid order with priced lines."""
     t = _tables(spark, root, ["shop_orders", "order_items", "products"])
     paid = t["shop_orders"].where(F.col("status") == orders.PAID).select(F.col("id").alias("order_id"), "customer_id", "created_at")
-    revenue = orders.order_revenue(t["order_items"], t["products"])
-    return paid.join(revenue, "order_id").select("customer_id", "created_at", "gross_revenue")
+    return paid.join(orders.order_revenue(t["order_items"], t["products"]), "order_id").drop("order_id")
+
+
+def campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and margin of every campaign, from the orders of customers who were in it when ordering."""
+    return credit.campaign_revenue(read_table(spark, root, "web_events"), _paid_revenue(spark, root))
 
 
 def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
+from collections import defaultdict
 from decimal import Decimal as D
 
 import pytest
 
 from retailkit import jobs
-from retailkit.operators import baskets, forecast, history, referrals, sales, visits
+from retailkit.operators import baskets, credit, forecast, history, referrals, sales, visits
 from retailkit.operators.orders import order_revenue
 from retailkit.plans import ltv
 from retailkit.schemas import HISTORY_SCHEMA, TABLES
@@ -50,6 +52,46 @@ def test_visits_split_after_the_pause_only(spark):
     ]
 
 
+def test_orders_are_credited_to_the_campaign_at_their_time(spark):
+    at = lambda day, h: T(2025, 3, day, h)
+    events = _df(spark, "web_events", [
+        (1, 1, at(1, 9), '{"campaign":"A"}'),
+        (7, 1, at(3, 10), '{"campaign":"C"}'),  # same time as the next, larger id
+        (6, 1, at(3, 10), '{"campaign":"B"}'),
+        (6, 1, at(3, 10), '{"campaign":"B"}'),  # redelivered copy
+        (8, 1, at(3, 11), "{}"),
+        (2, 1, at(5, 9), '{"campaign":"A"}'),  # later, though it arrived early
+        (9, 2, at(1, 9), '{"campaign":""}'),
+    ])
+    orders = [
+        (1, at(1, 8)), (1, at(1, 9)), (1, at(2, 0)), (1, at(3, 9)), (1, at(3, 10)), (1, at(4, 23)), (1, at(5, 10)), (1, None),
+        (2, at(9, 9)), (3, at(1, 1)),
+    ]
+    df = spark.createDataFrame([(c, t, D(2 ** i), D(1)) for i, (c, t) in enumerate(orders)], "customer_id long, created_at timestamp_ntz, gross_revenue decimal(14,2), cogs decimal(14,2)")
+    assert _rows(credit.campaign_revenue(events, df), "campaign") == [
+        (None, 3, 2, D(1 + 128 + 512), D(638)), ("", 1, 1, D(256), D(255)), ("A", 4, 1, D(2 + 4 + 8 + 64), D(74)), ("C", 2, 1, D(16 + 32), D(46)),
+    ]
+
+
+def test_campaign_revenue_equals_a_search_per_order(spark, tables_dir):
+    named = defaultdict(list)
+    for r in jobs.event_campaign(spark, tables_dir).where("campaign IS NOT NULL").collect():
+        named[r.customer_id].append((r.happened_at, r.id, r.campaign))
+    want = defaultdict(lambda: [0, set(), D(0), D(0)])
+    for own in named.values():
+        own.sort()
+    for r in jobs._paid_revenue(spark, tables_dir).collect():
+        own = named[r.customer_id]
+        before = bisect_right(own, r.created_at, key=lambda e: e[0]) if r.created_at else 0
+        group = want[own[before - 1][2] if before else None]
+        group[0] += 1
+        group[1].add(r.customer_id)
+        group[2] += r.gross_revenue
+        group[3] += r.gross_revenue - r.cogs
+    got = jobs.campaign_revenue(spark, tables_dir).collect()
+    assert {r.campaign: tuple(r)[1:] for r in got} == {c: (n, len(who), a, b) for c, (n, who, a, b) in want.items()} and len(got) == len(want)
+
+
 def test_lift_of_pairs(spark):
     orders = _df(spark, "shop_orders", [(i, 1, "paid" if i < 5 else "open", T(2025, 1, 1)) for i in range(1, 6)])
     lines = [(1, 10), (1, 11), (1, 11), (2, 10), (2, 11), (3, 10), (4, 12), (5, 10), (5, 12)]
