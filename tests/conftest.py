@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import data_root
 from retailkit.session import STREAMING_STATE_CONF
 
 TABLE_NAMES = [
@@ -19,10 +18,6 @@ TABLE_NAMES = [
 ]
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return Path(tempfile.mkdtemp(prefix="retailkit-test-"))
@@ -81,19 +76,3 @@ def duck(tables_dir, duck_cache):
     if tables_dir not in duck_cache:
         duck_cache[tables_dir] = duck_for(tables_dir)
     return duck_cache[tables_dir]
-
-
-def rows_of(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def assert_same_rows(actual, expected, ordered=False):
-    """Multiset (or ordered) equality of two row lists, with a readable diff."""
-    if ordered:
-        assert actual == expected
-        return
-    a, e = Counter(actual), Counter(expected)
-    if a != e:
-        missing = list((e - a).elements())[:10]
-        extra = list((a - e).elements())[:10]
-        raise AssertionError(f"{len(actual)} vs {len(expected)} rows; missing {missing}; unexpected {extra}")

@@ -13,7 +13,7 @@ from retailkit.plans import reference_sql as ref
 from retailkit.schemas import HISTORY_SCHEMA, WEB_EVENTS
 from retailkit.sources.tables import read_table
 
-from conftest import assert_same_rows, rows_of
+from helpers import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from retailkit import jobs
 from retailkit.plans import reference_sql as ref
 
-from conftest import assert_same_rows, rows_of
+from helpers import assert_same_rows, rows_of
 
 CASES = {
     "person_profile": (jobs.person_profile, ref.PERSON_PROFILE),

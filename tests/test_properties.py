@@ -17,7 +17,7 @@ from retailkit.plans import ltv
 from retailkit.schemas import HISTORY_SCHEMA, WEB_EVENTS
 from retailkit.sources.tables import read_tables
 
-from conftest import assert_same_rows, data_root, rows_of
+from helpers import assert_same_rows, data_root, rows_of
 
 # Made-up payloads for generated events, including a JSON null, a payload
 # without campaign and a truncated (malformed) one.

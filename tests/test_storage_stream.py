@@ -20,7 +20,7 @@ from retailkit.sources import partitions, snapshots, storage, versions
 from retailkit.sources.tables import read_table, read_tables
 from retailkit.streaming import jobs as streaming
 
-from conftest import assert_same_rows, rows_of
+from helpers import assert_same_rows, rows_of
 
 
 def _fresh(scratch, name):
