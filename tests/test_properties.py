@@ -96,7 +96,7 @@ def test_plans_stay_in_the_jvm(name, spark):
     # These jobs read their tables once, into a checkpoint that the plan starts from.  What leads to the
     # whole-cohort reports' checkpoint is seen in the plan of the additive report, which shares it.
     from_checkpoint = name in (
-        "campaign_history_by_time", "history_key_violations", "bought_together",
+        "campaign_history_by_time", "history_key_violations", "bought_together", "campaign_revenue",
         "ltv_by_cohort", "ltv_by_cohort_mysql", "ltv_by_cohort_sqlserver", "ltv_by_cohort_unwrapped",
     )
     assert ("Scan ExistingRDD" if from_checkpoint else "FileScan parquet") in plan
