@@ -6,6 +6,9 @@ retrieved from inverted lists: a vector is listed under every pair of its
 :data:`NEAREST` pivots, and two vectors meet where they share two or more.  Each
 candidate pair is verified by its cosine in double precision.
 
+No two pivots are close to each other.  So a dense group has few of its own, and
+its members have the same nearest ones however large the group is.
+
 Equal vectors are merged first.  A long list is cut into blocks and all pairs of
 blocks are compared independently, so no task holds a whole list.
 Pairs are counted where they are found and never written out: a block returns a
@@ -27,6 +30,8 @@ from retailkit.operators.components import connected_components
 
 NEAREST = 5  # pivots that describe a vector
 PIVOTS = (32, 2048)  # fewest and most pivots; between them, the square root of the vectors' number
+DRAWN = 4  # vectors drawn for each pivot wanted
+APART = 0.6  # cosine from which a drawn vector is too close to a pivot to be another
 BLOCK = 1024  # vectors of a list that are compared at a time
 BATCH = 8192  # about the rows of lists that one call compares
 
@@ -35,6 +40,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _spread(drawn: np.ndarray, wanted: int) -> np.ndarray:
+    """The first ``wanted`` of the unit vectors ``drawn`` that are not close to one taken before."""
+    taken, free = [], np.ones(len(drawn), bool)
+    while free.any() and len(taken) < wanted:
+        taken.append(int(free.argmax()))
+        free &= drawn @ drawn[taken[-1]] < APART
+        free[taken[-1]] = False
+    return drawn[taken]
+
+
 def _smallest_linked(close: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row of a symmetric link matrix reaches."""
     label = ids.copy()
@@ -89,10 +104,10 @@ def _links(groups: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     """Links found per ``id``, and links ``a, b`` that connect what is linked."""
     n = groups.count()
     wanted = min(max(PIVOTS[0], math.isqrt(n)), PIVOTS[1])
-    drawn = groups.orderBy(F.xxhash64("vector"), "label").limit(wanted).select("vector").toPandas()["vector"]
+    drawn = groups.orderBy(F.xxhash64("vector"), "label").limit(DRAWN * wanted).select("vector").toPandas()["vector"]
     pivots: dict[int, np.ndarray] = {}  # by length of vector
     for length in {len(p) for p in drawn}:
-        pivots[length] = _unit(np.array([p for p in drawn if len(p) == length], float))
+        pivots[length] = _spread(_unit(np.array([p for p in drawn if len(p) == length], float)), wanted)
 
     @F.pandas_udf("array<int>")
     def nearest(batch: pd.Series) -> pd.Series:

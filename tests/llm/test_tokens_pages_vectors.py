@@ -107,3 +107,17 @@ def test_similar_vectors_match_all_pairs(spark, monkeypatch, block):
     assert (found <= links.sum(1)).all() and found.sum() >= 0.9 * links.sum() > 100
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(900, 907))
     assert all(got[got[i].component_id].kept for i in range(len(rows)))
+
+
+def _share_found(spark, vectors):
+    """Links that are found, as a share of all links by brute force."""
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return sum(r.n_links for r in embeddings.similar_vectors(rows).collect()) / ((unit @ unit.T >= 0.93).sum() - len(unit))
+
+
+def test_links_inside_a_dense_group_are_found(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:1000] = vectors[0] + 0.2 * vectors[:1000]
+    assert 0.97 <= _share_found(spark, vectors) <= 1
