@@ -3,8 +3,9 @@
 Reference vectors (pivots) describe every vector by the ones nearest to it, in
 order.  Similar vectors have nearly the same nearest pivots, so candidates are
 retrieved from inverted lists: a vector is listed under every pair of its
-:data:`NEAREST` pivots, and two vectors meet where they share two or more.  Each
-candidate pair is verified by its cosine in double precision.
+nearest pivots, and two vectors meet where they share two or more.  The more
+pivots there are, the more of them describe a vector, as near ones change places
+more easily.  Each candidate pair is verified by its cosine in double precision.
 
 No two pivots are close to each other.  So a dense group has few of its own, and
 its members have the same nearest ones however large the group is.
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from retailkit.llm.common import fixed
 from retailkit.operators.components import connected_components
 
-NEAREST = 5  # pivots that describe a vector
 PIVOTS = (32, 2048)  # fewest and most pivots; between them, the square root of the vectors' number
 DRAWN = 4  # vectors drawn for each pivot wanted
 APART = 0.6  # cosine from which a drawn vector is too close to a pivot to be another
@@ -40,6 +40,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _nearest(pivots: int) -> int:
+    """How many of ``pivots`` describe a vector: 5 of up to 127, and one more for each four times as many."""
+    return max(5, (pivots.bit_length() + 4) // 2)
+
+
 def _spread(drawn: np.ndarray, wanted: int) -> np.ndarray:
     """The first ``wanted`` of the unit vectors ``drawn`` that are not close to one taken before."""
     taken, free = [], np.ones(len(drawn), bool)
@@ -114,7 +119,7 @@ def _links(groups: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
         out = []
         for x in batch:
             near = pivots.get(len(x))
-            out.append(np.zeros(1, np.int32) if near is None else np.sort(np.argsort(-(near @ x), kind="stable")[:NEAREST]).astype(np.int32))
+            out.append(np.zeros(1, np.int32) if near is None else np.sort(np.argsort(-(near @ x), kind="stable")[: _nearest(len(near))]).astype(np.int32))
         return pd.Series(out)
 
     described = groups.withColumn("near", nearest("vector")).withColumn("length", F.size("vector"))

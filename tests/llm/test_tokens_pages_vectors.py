@@ -121,3 +121,12 @@ def test_links_inside_a_dense_group_are_found(spark):
     vectors = rng.normal(size=(3000, 64))
     vectors[:1000] = vectors[0] + 0.2 * vectors[:1000]
     assert 0.97 <= _share_found(spark, vectors) <= 1
+
+
+@pytest.mark.parametrize("pivots", [64, 1000])
+def test_links_are_found_with_few_and_many_pivots(spark, monkeypatch, pivots):
+    monkeypatch.setattr(embeddings, "PIVOTS", (pivots, pivots))
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(4000, 64))
+    near = base[:2000] + 0.38 * rng.normal(size=(2000, 64))
+    assert 0.97 <= _share_found(spark, np.vstack([base, near])) <= 1
