@@ -16,6 +16,8 @@ element is content even where it is repeated.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import reduce
 from html import unescape
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from retailkit.llm.common import fixed, whole
 
 SAMPLES = 4  # pages of a host that its wrapper is induced from
-STRETCH = 16  # neighbouring children that are aligned at a time
+STRETCH = 16  # children of the shorter of two lists that are aligned at a time
 LEVELS = 100  # levels of a page that are aligned one by one
 WRAPPER_ROWS = 50_000  # hosts whose wrappers are sent to every task; beyond that they are joined by a shuffle
 
@@ -55,12 +57,13 @@ CLOSED_BY = {"p": frozenset("p div ul ol table section article h1 h2 h3 h4 h5 h6
 
 @dataclass
 class Node:
-    """An element, or a text if ``tag`` is empty; ``shape`` is a hash of all tags from here down."""
+    """An element, or a text if ``tag`` is empty; ``shape`` is a hash of all tags from here down, ``content`` of the texts too."""
 
     tag: str
     text: str = ""
     aside: bool = False
     shape: int = 0
+    content: int = 0
     children: list[Node] = field(default_factory=list)
 
 
@@ -127,13 +130,51 @@ def _joined(root: Node) -> Node:
     return root
 
 
+def _single(nodes: list[Node]) -> dict[int, int]:
+    """Places of the nodes whose content no other one has, by content."""
+    counts = Counter(n.content for n in nodes)
+    return {n.content: i for i, n in enumerate(nodes) if counts[n.content] == 1}
+
+
+def _anchors(a: list[Node], b: list[Node]) -> list[tuple[int, int]]:
+    """Places of children that occur once in each of two lists with the same content: the most that are in order in both."""
+    places = _single(b)
+    ends: list[int] = []  # the least place in b that ends a chain of each length
+    chains: list[tuple] = []
+    for content, i in _single(a).items():
+        if (j := places.get(content)) is not None:
+            at = bisect_left(ends, j)
+            ends[at : at + 1] = [j]
+            chains[at : at + 1] = [(i, j, chains[at - 1] if at else None)]
+    out, chain = [], chains[-1] if chains else None
+    while chain:
+        i, j, chain = chain
+        out.append((i, j))
+    return out[::-1]
+
+
 def _stretches(a: list[Node], b: list[Node]):
-    """Stretches of two lists of children to be aligned with each other: the first halves from the start, the others from the end."""
-    half = min(len(a), len(b)) // 2 if max(len(a), len(b)) > STRETCH else 0
-    for i in range(0, half, STRETCH):
-        yield a[i : min(i + STRETCH, half)], b[i : min(i + STRETCH, half)]
-    for i in range(0, min(len(a), len(b)) - half, STRETCH):
-        yield a[max(len(a) - i - STRETCH, half) : len(a) - i], b[max(len(b) - i - STRETCH, half) : len(b) - i]
+    """Stretches of two lists of children to be aligned with each other; together they hold every child.
+
+    Long lists are cut at their anchors.  Where none is left, both are cut into
+    equally many parts, few children of the shorter list in each.
+    """
+    todo = [(a, b)]
+    while todo:
+        a, b = todo.pop()
+        anchors = _anchors(a, b) if min(len(a), len(b)) > 1 and max(len(a), len(b)) > STRETCH else []
+        if anchors:
+            i = j = 0
+            for x, y in [*anchors, (len(a), len(b))]:
+                if i < x and j < y:
+                    todo.append((a[i:x], b[j:y]))
+                if x < len(a):
+                    yield a[x : x + 1], b[y : y + 1]
+                i, j = x + 1, y + 1
+        else:
+            parts = -(-min(len(a), len(b)) // STRETCH)
+            for k in range(parts):
+                yield tuple(n[len(n) * k // parts : len(n) * (k + 1) // parts] for n in (a, b))
 
 
 def _matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -186,6 +227,7 @@ def _folded(root: Node) -> Node:
         order += node.children
     for node in reversed(order):
         node.shape = hash((node.tag, node.aside, *(c.shape for c in node.children)))
+        node.content = hash((node.tag, node.aside, node.text, *(c.content for c in node.children)))
     return root
 
 

@@ -89,6 +89,14 @@ def test_wrappers_cover_long_and_deep_pages():
     assert pages.main_text(deep[0], frozenset(pages.induce(deep))) == "Text 0"
 
 
+def test_wrappers_hold_text_between_parts_of_varying_length():
+    # Made-up pages: a notice between an article and comments.
+    parts = lambda name, k, n: "\n".join(f"<p>{name} {k} {i}</p>" for i in range(n))
+    page = lambda k, n, m: f"{parts('Story', k, n)}<p>Read on in our shop</p>{parts('Reply', k, m)}"
+    wrapper = frozenset(pages.induce([page(1, 50, 50), page(2, 10, 30), page(3, 300, 5)]))
+    assert pages.main_text(page(9, 1, 1), wrapper) == "Story 9 0 Reply 9 0"
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_similar_vectors_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embeddings, "BLOCK", block)
