@@ -8,7 +8,9 @@ same words are likely of the same kind.
 Spark scores the graph of patterns and instances in turns.  A pattern is as good
 as its instances are on average, an instance as good as the patterns it follows,
 seeds are certain.  Patterns that stay above a confidence and have support from
-several seeds give the identifiers after them away.
+several seeds give the identifiers after them away.  These identifiers support
+further patterns, with the confidence of the pattern that found them, and the
+scoring is repeated until no pattern is added.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from retailkit.llm.common import fixed, whole
 KINDS = ("email", "ip", "card", "phone", "identifier")  # the last one is found by its context
 TURNS = 3  # turns of scoring
 CONFIDENCE = 0.6  # least score of a pattern that finds identifiers
-SUPPORT = 5  # different seeds that such a pattern needs
+SUPPORT = 5  # different seeds or identifiers found before that such a pattern needs
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 MENTIONS = "array<struct<start:int,end:int,pattern:long,instance:long,seed:boolean>>"
 
@@ -91,18 +93,37 @@ def _signed(text: str) -> int:
     return xxh64_intdigest(text) - (1 << 63)
 
 
-def _scored(graph: DataFrame) -> DataFrame:
-    """``pattern`` hashes that are sure enough to find identifiers, given distinct ``pattern, instance, seed``."""
-    scores = graph.withColumn("score", F.col("seed").cast("double"))
+def _judged(graph: DataFrame) -> DataFrame:
+    """``sure, confidence`` of patterns that are sure enough to find identifiers, given distinct ``pattern, instance, known``.
+
+    ``known`` is the score of an instance that is a seed or was found before, else NULL.
+    """
+    scores = graph.withColumn("score", F.coalesce("known", F.lit(0.0)))
     for _ in range(TURNS):
-        patterns = scores.groupBy(F.col("pattern").alias("p")).agg(F.avg("score").alias("pattern_score"), F.sum(F.col("seed").cast("long")).alias("seeds"))
+        patterns = scores.groupBy(F.col("pattern").alias("p")).agg(F.avg("score").alias("pattern_score"))
         # Inverted keys make the joins shuffle both sides, so that a frequent pattern's rows can be split.
         judged = scores.join(patterns, F.bitwise_not("pattern") == F.bitwise_not("p"))
         instances = judged.groupBy(F.col("instance").alias("i")).agg(F.avg("pattern_score").alias("instance_score"))
         joined = scores.join(instances, F.bitwise_not("instance") == F.bitwise_not("i"))
-        scores = fixed(joined.select("pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("instance_score")).alias("score")))
-    final = scores.groupBy("pattern").agg(F.avg("score").alias("score"), F.sum(F.col("seed").cast("long")).alias("seeds"))
-    return final.where((F.col("score") >= CONFIDENCE) & (F.col("seeds") >= SUPPORT)).select(F.col("pattern").alias("sure"))
+        scores = fixed(joined.select("pattern", "instance", "known", F.coalesce("known", "instance_score").alias("score")))
+    final = scores.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count("known").alias("support"))
+    return final.where((F.col("confidence") >= CONFIDENCE) & (F.col("support") >= SUPPORT)).select(F.col("pattern").alias("sure"), "confidence")
+
+
+def _scored(graph: DataFrame) -> DataFrame:
+    """``sure`` patterns, given distinct ``pattern, instance, seed``: what they find supports others, until none is added."""
+    graph = graph.select("pattern", "instance", F.when(F.col("seed"), 1.0).alias("known"))
+    before = 0
+    while True:
+        sure = fixed(_judged(graph))
+        accepted = sure.count()
+        if accepted <= before:
+            return sure.select("sure")
+        before = accepted
+        follows = graph.join(sure, F.bitwise_not("pattern") == F.bitwise_not("sure"))
+        found = follows.groupBy(F.col("instance").alias("i")).agg(F.max("confidence").alias("found"))
+        joined = graph.join(found, F.bitwise_not("instance") == F.bitwise_not("i"), "left")
+        graph = fixed(joined.select("pattern", "instance", F.greatest("known", "found").alias("known")))
 
 
 def find_private(docs: DataFrame) -> DataFrame:

@@ -150,6 +150,17 @@ def test_private_data_by_format_and_context(spark):
     assert got[103] == "phone:5:22,ip:37:45,card:47:66"
 
 
+def test_identifiers_found_by_context_support_further_patterns(spark):
+    # Made-up addresses and staff numbers: each phrase shares its numbers only with the one before it.
+    texts = [f"you can reach me user{i}@example.com" for i in range(30)]
+    texts += [f"you can reach me S-10{i:02}" for i in range(10)] + [f"his badge number S-10{i:02}" for i in range(10)]
+    texts += [f"his badge number S-20{i:02}" for i in range(4)] + [f"in the year 19{i:02}" for i in range(10)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.s for r in private.find_private(rows).select("doc_id", private.as_text(F.col("spans")).alias("s")).collect()}
+    assert all(got[i] == "identifier:17:23" for i in range(30, 54))
+    assert not any(got[i] for i in range(54, 64))
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, lambda d: lines.drop_shared_lines(d), lambda d: mixing.mix(d), private.find_private, mixing.mixed_documents,
 ], ids=["near_duplicates", "lines", "mix", "private", "mixed"])
