@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailkit.llm import embeddings, lexicon, lines, mixing, packing, pages, private, quality, simhash, token_files
+from retailkit.llm import chat, embeddings, lexicon, lines, mixing, packing, pages, private, quality, search, simhash, token_files, whitening
 from retailkit.llm.common import read, whole
 from retailkit.sources.versions import new_location
 
@@ -102,3 +102,23 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(count(i).alias(f"n_{name}") for i, name in enumerate(private.KINDS[:4])),
         F.sha2(private.as_text(F.col("base")), 256).alias("base_sha256"), private.as_text(F.col("spans")).alias("spans"),
     )
+
+
+def conversation_contents(turns: DataFrame) -> DataFrame:
+    """Format all conversations as training windows, read them back, and digest what they hold and what is trained on."""
+    read = chat.read_windows(chat.training_windows(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.char_length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"), F.col("n_chars").alias("formatted_chars"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every embedding on the four leading components, in standard deviations."""
+    return whitening.whiten(read(spark, root, "embeddings"))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
