@@ -109,6 +109,13 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
     return close.select("a", "b").union(stars).distinct()
 
 
+def _components(hashed: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """``fp, first, component`` of every fingerprint, with the smallest ``first`` of its rows; linked ones share their component."""
+    groups = hashed.groupBy("fp").agg(F.min(first).alias("first"))
+    merged = connected_components(fingerprint_links(groups.select("fp"), max_distance))
+    return groups.join(merged, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -120,10 +127,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     and columns other than ``doc_id`` and ``text`` are not read.
     """
     hashed = fixed(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fp")))
-    groups = hashed.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    merged = connected_components(fingerprint_links(groups.select("fp"), max_distance))
-    named = groups.join(merged, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+    named = _components(hashed, F.col("doc_id"), max_distance)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     named = named.join(smallest, "component").select(F.col("fp").alias("of"), "component_id")
     out = hashed.join(named, F.bitwise_not("fp") == F.bitwise_not("of"))
     return out.select("doc_id", as_hex(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that of the smallest ``doc_id``.
+
+    Groups are those of :func:`near_duplicates`.  Rows without ``doc_id`` give way
+    to others; of rows that share their ``doc_id``, the text with the smallest
+    hash stays, once.  Columns of ``docs`` may have any names.
+    """
+    # Without NULLs, the join and the grouping after it can share one partitioning.
+    key = lambda of: F.struct(F.col(f"{of}doc_id").isNull().alias("nameless"), F.coalesce(f"{of}doc_id", F.lit(0)).alias("id"), F.xxhash64(F.lit(0), f"{of}text").alias("text"))
+    hashed = fixed(docs.select(key("").alias("key"), simhash(F.col("text"), shingle).alias("fp")))
+    firsts = _components(hashed, F.col("key"), max_distance).groupBy("component").agg(F.min("first").alias("kept")).select("kept")
+    rows = docs.select(F.struct("*").alias("row")).withColumn("key", key("row."))
+    kept = rows.join(firsts, F.col("key") == F.col("kept"), "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return kept.select("row.*")

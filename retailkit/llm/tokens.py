@@ -19,7 +19,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 ID = np.dtype("<u4")  # how ids are stored: little-endian unsigned 32-bit numbers
 CACHED = 600_000  # encoded stretches that a Python process keeps
-_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ž]+")
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ž"
+_LATIN = re.compile(f"[{LATIN}]+")
 
 
 class TextEncoder:
@@ -44,16 +45,12 @@ class TextEncoder:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
 
     def _stretch(self, word: str) -> bytes:
-        ids = self.cache.get(word)
-        if ids is not None:
-            return ids
-        if self.plain:
-            if word[-1:] in (".", ",") and word[-2:-1].isalpha():  # a sign after a letter is encoded by itself
-                return self._stretch(word[:-1]) + self._stretch(word[-1])
-            if latin := _LATIN.fullmatch(word):
-                if (lower := word.lower()) != word:
-                    return self._stretch(lower)
-        ids = self._letters(word) if self.plain and latin else self._whole(word)
+        """Ids of a stretch between white space; each is encoded once while the cache has room."""
+        if self.plain and _LATIN.fullmatch(word):
+            lower = word.lower()
+            ids = self._letters(word) if lower == word else self.cache.get(lower) or self._stretch(lower)
+        else:
+            ids = self._whole(word)
         if len(self.cache) >= CACHED:
             self.cache.clear()
         self.cache[word] = ids
@@ -66,9 +63,13 @@ class TextEncoder:
         if not self.by_word:
             parts = [self._whole(t) for t in texts.to_pylist()]
             return np.frombuffer(b"".join(parts), ID), np.array([len(p) // ID.itemsize for p in parts])
+        if self.plain:  # fewer distinct stretches: A-Z in lower case, and a sign at the end of such a word by itself
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), f"([{LATIN}])([.,])([\\t-\\r ]|$)", r"\1 \2\3")
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        parts = pa.array([self._stretch(w) for w in words.dictionary.to_numpy(zero_copy_only=False)], pa.binary())
+        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        parts = [self._stretch(w) if ids is None else ids for w, ids in zip(known, map(self.cache.get, known))]
+        parts = pa.array(parts, pa.binary())
         placed = parts.take(words.indices)
         ends = np.concatenate([[0], np.cumsum(pc.binary_length(placed).to_numpy() // ID.itemsize, dtype=np.int64)])
         ids = np.frombuffer(placed.buffers()[2] or b"", ID, ends[-1])

@@ -16,6 +16,7 @@ from retailkit.sources.versions import new_location
 
 def test_encoder_equals_the_tokenizer(tokenizer):
     texts = ["", "  ", " x ", "It's DON'T <|endoftext|> İstanbul ΣΑΣ don't,, 3.14 é́ x", "日本語 テスト.", "a\x1cb\x85c", "É, ß. ŉ"]
+    texts += ["CUMHURİYETİ. BELEDİYESİ, x", "\u0958. \u095c, \ufb2a.", "a., b.. c,. é. D,\x0bE.\n", "Ends."]
     ids, sizes = TextEncoder(tokenizer).encode(pa.array(texts))
     want = [e.ids for e in Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)]
     assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
@@ -58,6 +59,26 @@ def test_packed_pieces_fill_sequences_without_gaps(odd_docs, tokenizer, capacity
     assert len(by_sequence) <= 1.1 * sum(r.length for r in placed) / capacity + 2
 
 
+def test_pieces_hold_the_tokenizers_ids(docs, tokenizer):
+    encode = Tokenizer.from_str(tokenizer).encode
+    got = defaultdict(list)
+    for r in packing.token_pieces(docs, tokenizer, capacity=64).orderBy("doc_id", "piece").collect():
+        assert r.piece == len(got[r.doc_id]) and r.start == 64 * r.piece and r.length == len(r.ids) // 4
+        got[r.doc_id].append(np.frombuffer(r.ids, "<u4").tolist())
+    want = {r.doc_id: encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect()}
+    assert {i: sum(own, []) for i, own in got.items()} == want
+
+
+def test_empty_tables(spark, docs, tokenizer):
+    none = docs.limit(0)
+    path = new_location(spark, "test-no-tokens")
+    token_files.write_tokens(none, path, tokenizer)
+    assert token_files.read_tokens(spark, path).count() == 0
+    assert packing.pack(packing.token_pieces(none, tokenizer).drop("ids")).count() == 0
+    assert pages.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert embeddings.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
 def test_dominating_pairs_are_fixed_and_plans_are_tight():
     places, sequences = packing.plan_sequences({6: 3, 4: 3, 10: 2, 7: 1, 3: 1}, 10)
     assert sequences == 6 and len(places) == 5
