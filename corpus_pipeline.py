@@ -14,6 +14,8 @@ from retailkit.llm import jobs, lines, mixing, quality, simhash
 from retailkit.llm.common import read, replaced
 from retailkit.sources.versions import new_location
 
+LEFT = 0.1  # share of a text that must be left without shared lines; less is the rest of a copy
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
@@ -22,16 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that they share with earlier ones; those left without text go."""
-    kept = lines.drop_shared_lines(docs).where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \t\r\n")) != ""))
+    """Documents without the lines that they share with earlier ones; those that lose nearly all of their text go."""
+    kept = lines.drop_shared_lines(docs)
+    left = F.char_length(F.btrim("text", F.lit(" \t\r\n"))) / F.char_length("row.text")
+    kept = kept.where((F.col("n_dropped") == 0) | (left >= LEFT))
     return kept.select(*(replaced(c, F.col("text")) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(F.col("first")), "left_semi")
+    return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
