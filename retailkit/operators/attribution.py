@@ -4,20 +4,27 @@ Every per-customer result here is a grouped aggregation (``min_by``, ``min``,
 ``max_by``) with map-side partial aggregation: a customer owning a large
 share of events costs one partial row per map task, never one huge task.
 The payload is parsed before any shuffle, so shuffles carry the short
-campaign text instead of the payload.
+campaign text instead of the payload.  Stored events that have the column
+``campaigns`` (see ``functions.json.campaigns``) are not parsed again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailkit.functions.json import campaign_expr, campaign_from_map, has_campaign_key, payload_map
+from retailkit.functions.json import campaign_expr, campaign_from_map, campaign_map, has_campaign_key
 from retailkit.operators.orders import PAID
 from retailkit.schemas import check_profile
 from retailkit.sources.tables import distinct_events
 
 
+def campaign_of(events: DataFrame, profile: str = "postgres") -> Column:
+    """Campaign of each event: the stored one where the events have it, else read from the payload."""
+    check_profile(profile)
+    return F.col(f"campaigns.{profile}") if "campaigns" in events.columns else campaign_expr("payload", profile)
+
+
 def event_campaign(events: DataFrame, profile: str = "postgres", distinct: bool = True) -> DataFrame:
     """``id, customer_id, happened_at, campaign`` for each event.
 
@@ -25,7 +32,7 @@ def event_campaign(events: DataFrame, profile: str = "postgres", distinct: bool
     are equal rows, and deduplicating after the parse keeps the payload out of
     the shuffle.
     """
-    out = events.select("id", "customer_id", "happened_at", campaign_expr("payload", profile).alias("campaign"))
+    out = events.select("id", "customer_id", "happened_at", campaign_of(events, profile).alias("campaign"))
     return distinct_events(out) if distinct else out
 
 
@@ -47,14 +54,12 @@ def first_touch_events(events: DataFrame) -> DataFrame:
     The candidates and the winner are those of :func:`first_touch`; only
     customers with a candidate event get a row.  One partial aggregation.
     """
-    m = payload_map("payload")
-    cand = events.select(
-        "customer_id",
-        "happened_at",
-        "id",
-        has_campaign_key(m).alias("has_key"),
-        campaign_from_map(m, "postgres").alias("campaign"),
-    ).where("has_key")
+    if "campaigns" in events.columns:
+        has_key, campaign = F.col("campaigns.has_key"), F.col("campaigns.postgres")
+    else:
+        m = campaign_map("payload")
+        has_key, campaign = has_campaign_key(m), campaign_from_map(m, "postgres")
+    cand = events.select("customer_id", "happened_at", "id", has_key.alias("has_key"), campaign.alias("campaign")).where("has_key")
     touch = cand.groupBy("customer_id").agg(
         F.min_by(F.struct("campaign", "happened_at"), F.struct("happened_at", "id")).alias("_t")
     )
@@ -93,7 +98,7 @@ def min_campaign(customers: DataFrame, events: DataFrame, profile: str = "mysql"
     only.  One row per customers row.
     """
     check_profile(profile)
-    camp = events.select("customer_id", campaign_expr("payload", profile).alias("campaign")).where(
+    camp = events.select("customer_id", campaign_of(events, profile).alias("campaign")).where(
         F.col("campaign").isNotNull()
     )
     smallest = camp.groupBy("customer_id").agg(F.min("campaign").alias("campaign"))
@@ -121,7 +126,7 @@ def campaign_reach_approx(events: DataFrame, lg_k: int = 14) -> DataFrame:
     per-campaign sketch has a fixed size, so a campaign reaching most
     customers costs no more memory or shuffle than a small one.
     """
-    camp = events.select("customer_id", campaign_expr("payload", "postgres").alias("campaign")).where(
+    camp = events.select("customer_id", campaign_of(events).alias("campaign")).where(
         F.col("campaign").isNotNull()
     )
     return camp.groupBy("campaign").agg(

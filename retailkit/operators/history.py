@@ -69,27 +69,39 @@ def campaign_history(events: DataFrame, order_by: str = "id", width: int | None
     return _history_rows(campaign_events(events), order_by, width)
 
 
+def prepared_events(batch: DataFrame, mode: str = "row") -> DataFrame:
+    """What an application needs of a batch of web events (copies allowed), computed once: its events with their campaign.
+
+    Events without a campaign count in ``statement`` mode only.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    if mode == "row":
+        return campaign_events(batch)
+    checkpoint_dir(batch.sparkSession)
+    return event_campaign(batch, "sqlserver").checkpoint()
+
+
 def apply_campaign_events(history: DataFrame, batch: DataFrame, mode: str = "row", width: int | None = None) -> DataFrame:
-    """Apply a batch of web events to an existing history; returns the new history.
+    """Apply a batch of web events to an existing history; returns the new history."""
+    return apply_prepared_events(history, prepared_events(batch, mode), mode, width)
+
+
+def apply_prepared_events(history: DataFrame, events: DataFrame, mode: str = "row", width: int | None = None) -> DataFrame:
+    """Apply the :func:`prepared_events` of a batch to an existing history; returns the new history.
 
     Only the customers touched by the batch change.  The open rows of the
     history (at most one per customer in ``row`` mode) are joined to one row
     per touched customer, so the join is one-to-one; closed rows pass through
-    untouched.  ``batch`` rows are raw web events (copies allowed).
+    untouched.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}")
     history = history.select(*HISTORY_COLUMNS)
+    # Any event of the batch closes in statement mode, at the time of the customer's lowest-id event.
+    touched = events.groupBy("customer_id").agg(F.min_by("happened_at", "id").alias("close_at"))
     if mode == "row":
-        events = campaign_events(batch)
-        touched = events.groupBy("customer_id").agg(F.min_by("happened_at", "id").alias("close_at"))
         added = _history_rows(events, "id", width)
     else:
-        # Statement mode: any batch event (campaign or not) closes; the closing
-        # time is that of the customer's lowest-id batch event.
-        touched = batch.groupBy("customer_id").agg(F.min_by("happened_at", "id").alias("close_at"))
-        camp = event_campaign(batch, "sqlserver", distinct=True).where(F.col("campaign").isNotNull())
-        added = camp.select(
+        added = events.where(F.col("campaign").isNotNull()).select(
             "customer_id",
             "campaign",
             F.col("happened_at").alias("valid_from"),

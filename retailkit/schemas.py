@@ -34,6 +34,7 @@ class TableSpec:
     references: tuple[tuple[str, str, str], ...] = ()  # (column, parent table, parent column)
     max_length: tuple[tuple[str, int], ...] = ()
     defaults: dict[str, str] = field(default_factory=dict)  # column -> SQL expression
+    numbered_by: tuple[str, ...] = ()  # if set, appended rows without a key get the next numbers, in this order
 
     @property
     def columns(self) -> list[str]:
@@ -89,6 +90,7 @@ WEB_EVENTS = TableSpec(
     required=("customer_id", "happened_at", "payload"),
     references=(("customer_id", "customers", "id"),),
     defaults={"happened_at": "now"},
+    numbered_by=("happened_at", "customer_id", "payload"),
 )
 PEOPLE = TableSpec(
     "people",

@@ -4,6 +4,10 @@ A stored table is a folder of Parquet files written by Spark.  Creation is
 idempotent: a table whose folder holds a completed write (``_SUCCESS``) is
 left untouched, so running the load again changes nothing.  Appends validate
 the new rows first and refuse the whole write when any row breaks a rule.
+
+Stored events also have the column ``campaigns``, read from the payload when they
+are written (see ``functions.json.campaigns``).  Reports over :func:`read_events`
+use it and never parse a payload.
 """
 
 from __future__ import annotations
@@ -14,7 +18,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailkit.functions.json import campaigns
 from retailkit.operators import quality
+from retailkit.operators.sequence import assign_ids
 from retailkit.schemas import TABLES
 from retailkit.sources import versions
 from retailkit.sources.tables import read_table
@@ -37,6 +43,15 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _as_stored(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn("campaigns", campaigns("payload")) if name == "web_events" else rows
+
+
+def store_table(rows: DataFrame, target_root: str, name: str) -> None:
+    """Store rows as the new table ``name``."""
+    _as_stored(rows.select(*TABLES[name].columns), name).write.parquet(table_location(target_root, name))
+
+
 def create_tables(spark: SparkSession, source_root: str, target_root: str, names=None) -> list[str]:
     """Create each stored table under ``target_root`` from the input rows if absent.
 
@@ -48,7 +63,7 @@ def create_tables(spark: SparkSession, source_root: str, target_root: str, names
         loc = table_location(target_root, name)
         if versions.is_complete(spark, loc):
             continue
-        read_table(spark, source_root, name).write.mode("overwrite").parquet(loc)
+        _as_stored(read_table(spark, source_root, name), name).write.mode("overwrite").parquet(loc)
         created.append(name)
     return created
 
@@ -57,6 +72,12 @@ def read_stored(spark: SparkSession, target_root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].schema).parquet(table_location(target_root, name))
 
 
+def read_events(spark: SparkSession, target_root: str) -> DataFrame:
+    """The stored web events with the campaigns that were read from their payloads."""
+    stored = spark.createDataFrame([], TABLES["web_events"].schema).withColumn("campaigns", campaigns("payload"))
+    return spark.read.schema(stored.schema).parquet(table_location(target_root, "web_events"))
+
+
 def row_counts(spark: SparkSession, target_root: str, names=None) -> DataFrame:
     """``table, rows`` for each stored table, read back under its declared schema."""
     parts = [
@@ -103,12 +124,19 @@ def append_rows(
     rules, the key (within the batch and against stored rows) and, for the
     parents given (by default the stored tables under ``target_root``), the
     references.  The violations are listed in a report folder; any raises
-    :class:`RejectedWrite` and no row is appended.  The check is one Spark job over the new rows and the keys of the
-    stored ones, not a scan of whole rows.
+    :class:`RejectedWrite` and no row is appended.  The check is one Spark job
+    over the new rows and the keys of the stored ones, not a scan of whole rows.
+
+    Web events may omit their ``id``: they get the numbers after the largest
+    stored one, without gaps, in order of time, customer and payload.  Appends to
+    one table must follow each other.
     """
     spec = TABLES[table]
     full = with_defaults(rows, table, now)
     stored = read_stored(spark, target_root, table)
+    if spec.numbered_by and spec.key[0] not in rows.columns:
+        last = stored.agg(F.max(spec.key[0])).first()[0] or 0
+        full = assign_ids(full.drop(spec.key[0]), list(spec.numbered_by), last + 1, spec.key[0]).select(*spec.columns)
     if parents is None:
         parents = {p: read_stored(spark, target_root, p) for _, p, _ in spec.references}
     checks = [
@@ -129,5 +157,5 @@ def append_rows(
     bad = spark.read.parquet(report)
     if count := bad.count():
         raise RejectedWrite(table, report, count, [r.asDict() for r in bad.take(10)])
-    full.write.mode("append").parquet(table_location(target_root, table))
+    _as_stored(full, table).write.mode("append").parquet(table_location(target_root, table))
     return read_stored(spark, target_root, table)

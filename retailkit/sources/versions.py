@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailkit.session import checkpoint_dir
 
-_NUMBERED = r"^{prefix}(\d{{10}})(-[0-9a-f]+)?$"
+_NUMBERED = r"^{prefix}(\d{{10,}})(-[0-9a-f]+)?$"
 
 
 def _fs(spark: SparkSession, path: str):
