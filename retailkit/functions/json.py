@@ -86,7 +86,7 @@ def _scalar(value: Column, key: str, payload: Column) -> Column:
     """A value that is a string, number or boolean.  Only text that looks like an array or object needs its type looked up."""
     typed = F.element_at(_object(payload, "map<string,variant>"), F.lit(key))
     is_text = F.coalesce(F.schema_of_variant(typed) == "STRING", F.lit(False))
-    return F.when(~value.rlike(r"^[\[{]") | is_text, value)
+    return F.when(F.coalesce(~value.rlike(r"^[\[{]"), F.lit(True)), value).when(is_text, value)
 
 
 def campaign_from_map(m: Column, profile: str = "postgres", payload: Column | str = "payload") -> Column:

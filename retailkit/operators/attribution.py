@@ -59,10 +59,10 @@ def first_touch_events(events: DataFrame) -> DataFrame:
     else:
         m = campaign_map("payload")
         has_key, campaign = has_campaign_key(m), campaign_from_map(m, "postgres")
-    cand = events.select("customer_id", "happened_at", "id", has_key.alias("has_key"), campaign.alias("campaign")).where("has_key")
-    touch = cand.groupBy("customer_id").agg(
-        F.min_by(F.struct("campaign", "happened_at"), F.struct("happened_at", "id")).alias("_t")
-    )
+    cand = events.select("customer_id", "happened_at", "id", has_key.alias("has_key"), campaign.alias("campaign"))
+    # Events without a key have no place in the order and are passed over.  A filter would parse each payload again.
+    order = F.when(F.col("has_key"), F.struct("happened_at", "id"))
+    touch = cand.groupBy("customer_id").agg(F.min_by(F.struct("campaign", "happened_at"), order).alias("_t")).where("_t IS NOT NULL")
     return touch.select("customer_id", F.col("_t.campaign").alias("campaign"), F.col("_t.happened_at").alias("touched_at"))
 
 
@@ -98,9 +98,7 @@ def min_campaign(customers: DataFrame, events: DataFrame, profile: str = "mysql"
     only.  One row per customers row.
     """
     check_profile(profile)
-    camp = events.select("customer_id", campaign_of(events, profile).alias("campaign")).where(
-        F.col("campaign").isNotNull()
-    )
+    camp = events.select("customer_id", campaign_of(events, profile).alias("campaign"))
     smallest = camp.groupBy("customer_id").agg(F.min("campaign").alias("campaign"))
     return _per_customer(customers, smallest)
 
@@ -126,12 +124,9 @@ def campaign_reach_approx(events: DataFrame, lg_k: int = 14) -> DataFrame:
     per-campaign sketch has a fixed size, so a campaign reaching most
     customers costs no more memory or shuffle than a small one.
     """
-    camp = events.select("customer_id", campaign_of(events).alias("campaign")).where(
-        F.col("campaign").isNotNull()
-    )
-    return camp.groupBy("campaign").agg(
-        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)), F.lit(1)).cast("bigint").alias("customers")
-    )
+    camp = events.select("customer_id", campaign_of(events).alias("campaign"))
+    reach = F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)), F.lit(1)).cast("bigint")
+    return camp.groupBy("campaign").agg(reach.alias("customers")).where(F.col("campaign").isNotNull())
 
 
 def current_campaign(events: DataFrame) -> DataFrame:
@@ -141,6 +136,7 @@ def current_campaign(events: DataFrame) -> DataFrame:
     partial aggregation (``max_by`` over the arrival id) instead of building
     the whole history.
     """
-    camp = event_campaign(events, distinct=False).where(F.col("campaign").isNotNull())
-    last = camp.groupBy("customer_id").agg(F.max_by(F.struct("campaign", "happened_at"), "id").alias("last"))
+    camp = event_campaign(events, distinct=False)
+    order = F.when(F.col("campaign").isNotNull(), F.col("id"))
+    last = camp.groupBy("customer_id").agg(F.max_by(F.struct("campaign", "happened_at"), order).alias("last")).where("last IS NOT NULL")
     return last.select("customer_id", F.col("last.campaign").alias("campaign"), F.col("last.happened_at").alias("valid_from"))

@@ -55,7 +55,10 @@ def campaign_events(events: DataFrame, profile: str = "postgres") -> DataFrame:
     them more than once.
     """
     checkpoint_dir(events.sparkSession)
-    return event_campaign(events, profile, distinct=False).where(F.col("campaign").isNotNull()).checkpoint()
+    found = event_campaign(events, profile, distinct=False)
+    # Drops events without a campaign, as a filter does, which would parse each payload again.
+    named = F.explode(F.array_compact(F.array("campaign"))).alias("campaign")
+    return found.select("id", "customer_id", "happened_at", named).checkpoint()
 
 
 def campaign_history(events: DataFrame, order_by: str = "id", width: int | None = None) -> DataFrame:

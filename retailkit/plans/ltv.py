@@ -83,6 +83,32 @@ def _final_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def customer_rows(
+    tables: dict[str, DataFrame], start=DEFAULT_START, end=DEFAULT_END, profile: str = "postgres", wrap_months: bool = True, influence: DataFrame | None = None
+) -> DataFrame:
+    """One row per cohort customer with all that the report needs of it.
+
+    ``influence`` holds the customers' referral counts if they are known already.
+    """
+    cust = customer_metrics(metric_orders(tables, start, end, profile, wrap_months))
+    cohort = _cohort_customers(tables, start, end, profile)
+    attribution = attribute_campaign(tables["customers"], tables["web_events"], profile)
+    influence = _influence(tables["customers"]) if influence is None else influence
+    return (
+        cohort.join(cust.drop("cohort_month"), "customer_id", "left")
+        .join(attribution, "customer_id", "left")
+        .join(influence, "customer_id", "left")
+        .withColumn("campaign", F.when(F.col("n_orders").isNotNull(), F.col("campaign")))
+    )
+
+
+def report_of(customers: DataFrame, profile: str = "postgres", additive: bool = False) -> DataFrame:
+    """The report over :func:`customer_rows`."""
+    out = _additive(customers) if additive else _whole_cohort(customers)
+    campaign = F.col("campaign").asc_nulls_last() if profile == "postgres" else F.col("campaign").asc_nulls_first()
+    return _final_types(out).orderBy(F.col("cohort_month").asc_nulls_last(), campaign, "direct_refs", "indirect_refs")
+
+
 def ltv_by_cohort(
     tables: dict[str, DataFrame],
     start=DEFAULT_START,
@@ -101,22 +127,7 @@ def ltv_by_cohort(
     ``wrap_months=False`` stops the wrap of offsets at twelve (``postgres``).
     """
     check_profile(profile)
-    metrics = metric_orders(tables, start, end, profile, wrap_months)
-    cust = customer_metrics(metrics)
-    cohort = _cohort_customers(tables, start, end, profile)
-    attribution = attribute_campaign(tables["customers"], tables["web_events"], profile)
-    influence = _influence(tables["customers"])
-
-    base = (
-        cohort.join(cust.drop("cohort_month"), "customer_id", "left")
-        .join(attribution, "customer_id", "left")
-        .join(influence, "customer_id", "left")
-        .withColumn("campaign", F.when(F.col("n_orders").isNotNull(), F.col("campaign")))
-    )
-    out = _additive(base) if additive else _whole_cohort(base)
-    nulls_last = profile == "postgres"
-    camp_order = F.col("campaign").asc_nulls_last() if nulls_last else F.col("campaign").asc_nulls_first()
-    return _final_types(out).orderBy(F.col("cohort_month").asc_nulls_last(), camp_order, "direct_refs", "indirect_refs")
+    return report_of(customer_rows(tables, start, end, profile, wrap_months), profile, additive)
 
 
 def _sold_rank(order_key: Column, sold: Column, partition: tuple[str, ...] = ()) -> Column:
