@@ -469,3 +469,11 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     feed = streaming_jobs.read_order_stream(spark, _feed_path(root, "shop_orders"), max_files_per_trigger=1)
     _await(streaming_jobs.stream_daily_sales(feed, spark.read.parquet(stored), f"{base}/daily", f"{base}/checkpoint"))
     return streaming_jobs.read_daily_sales(spark, f"{base}/daily")
+
+
+def stream_unknown_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Read events and customers as streams until caught up; return the events whose customer did not sign up in time."""
+    base = versions.new_location(spark, "stream_unknown_customers")
+    signups = streaming_jobs.read_customer_stream(spark, _feed_path(root, "customers"), max_files_per_trigger=1)
+    _await(streaming_jobs.stream_unknown_customers(_event_feed(spark, root), signups, base, f"{base}/checkpoint"))
+    return streaming_jobs.read_unknown_customers(spark, base)

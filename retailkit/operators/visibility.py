@@ -3,7 +3,9 @@
 A filter, not a security boundary: anyone who can read the files can read
 every row.  The customer predicate compares the raw column with a literal,
 so it is pushed into the Parquet scan and only then are redelivered copies
-removed (a shuffle over that customer's rows only).
+removed (a shuffle over that customer's rows only).  Events stored in buckets of
+``customer_id`` (``sources.buckets``) can be read with ``buckets.read_key`` first,
+which opens that customer's bucket only.
 
 Two policies for an unset customer:
 

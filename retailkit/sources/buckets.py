@@ -1,4 +1,4 @@
-"""Tables with one row per key, kept in buckets so that a change rewrites few of them.
+"""Tables kept in buckets of a key, so that a change rewrites few of them and a lookup opens few.
 
 A key's bucket follows from its hash.  ``rows`` holds a folder for each write, with
 the buckets that it wrote; ``places`` holds versions of a list that says in which
@@ -35,7 +35,11 @@ def _write(rows: DataFrame, path: str, key: str, places: dict[int, str], touched
 
 
 def create(rows: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
-    """Store ``rows``, one for each ``key``, as the table's whole content."""
+    """Store ``rows`` as the table's whole content.
+
+    A bucket is sorted by ``key``, and one that a key with many rows makes large
+    has several files.
+    """
     _write(rows, path, key, dict.fromkeys(range(buckets), ""), range(buckets))
 
 
@@ -58,3 +62,13 @@ def replace(rows: DataFrame, keys: DataFrame, path: str, key: str) -> None:
     if touched:
         kept = read(spark, path, set(touched)).join(keys, key, "left_anti")
         _write(kept.unionByName(rows), path, key, places, touched)
+
+
+def read_key(spark: SparkSession, path: str, key: str, value: int) -> DataFrame:
+    """The rows of one key; files of other buckets are not opened, and most of its bucket's are skipped by their statistics."""
+    places = _places(spark, path)
+    bucket = spark.range(1).select(F.lit(value).cast("bigint").alias(key)).select(_bucket(key, len(places))).first()[0]
+    folder = f"{path}/rows/part={places[bucket]}"
+    stored = spark.read.schema(spark.read.parquet(folder).schema).option("basePath", f"{path}/rows")
+    own = stored.parquet(f"{folder}/bucket={bucket}") if versions.exists(spark, f"{folder}/bucket={bucket}") else spark.read.parquet(folder).where(F.lit(False))
+    return own.where(F.col(key) == F.lit(value).cast("bigint")).drop("part", "bucket")

@@ -125,7 +125,7 @@ def append_rows(
     parents given (by default the stored tables under ``target_root``), the
     references.  The violations are listed in a report folder; any raises
     :class:`RejectedWrite` and no row is appended.  The check is one Spark job
-    over the new rows and the keys of the stored ones, not a scan of whole rows.
+    over the new rows and the stored keys in their range, not a scan of whole rows.
 
     Web events may omit their ``id``: they get the numbers after the largest
     stored one, without gaps, in order of time, customer and payload.  Appends to
@@ -139,11 +139,15 @@ def append_rows(
         full = assign_ids(full.drop(spec.key[0]), list(spec.numbered_by), last + 1, spec.key[0]).select(*spec.columns)
     if parents is None:
         parents = {p: read_stored(spark, target_root, p) for _, p, _ in spec.references}
+    # Stored keys outside the range of the new ones cannot repeat them: their row groups are skipped.
+    first = spec.key[0]
+    lo, hi = full.agg(F.min(first), F.max(first)).first()
+    near = stored.select(*spec.key).where(F.col(first).between(F.lit(lo), F.lit(hi)))
     checks = [
         quality.check_not_null(full, spec),
         quality.check_rules(full, spec),
         quality.check_types(full, spec),
-        quality.check_unique(full, spec, existing=stored.select(*spec.key)),
+        quality.check_unique(full, spec, existing=near),
     ]
     if spec.references:
         # A self-reference may also point at a row of the same batch.

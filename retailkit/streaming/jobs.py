@@ -24,7 +24,7 @@ from retailkit.functions.text import key_text
 from retailkit.operators import quality
 from retailkit.operators.orders import PAID
 from retailkit.plans import history_store
-from retailkit.schemas import SHOP_ORDERS, WEB_EVENTS
+from retailkit.schemas import CUSTOMERS, SHOP_ORDERS, WEB_EVENTS
 from retailkit.sources import versions
 
 REPORT_SCHEMA = "table string, rule string, key string"
@@ -211,6 +211,63 @@ def read_daily_sales(spark: SparkSession, daily_path: str) -> DataFrame:
     return spark.createDataFrame([], DAILY_SCHEMA) if stored is None else stored
 
 
+# Events of unknown customers ------------------------------------------------------
+
+
+_SEEN_SCHEMA = "customer_id bigint, signed_up timestamp_ntz"
+_UNKNOWN_SCHEMA = "id bigint, customer_id bigint, happened_at timestamp_ntz"
+GRACE_DAYS = 30
+
+
+def read_customer_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream customers from Parquet files under ``path`` (a folder or a glob)."""
+    r = spark.readStream.schema(CUSTOMERS.schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return r.parquet(path)
+
+
+def stream_unknown_customers(
+    events: DataFrame, customers: DataFrame, base: str, checkpoint: str, grace_days: int = GRACE_DAYS, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a report of events whose customer has not signed up, at most ``grace_days`` after the event.
+
+    Both feeds are read by one query.  Micro-batch ``b`` stores its sign-ups and
+    then version ``b + 1`` of the report: the events reported before and the new
+    ones, without those whose customer is known in time by now.  Either side may
+    arrive first and however late, which the watermark of a stream-stream join
+    would not allow.  Only reported events and the sign-up times are kept, and a
+    replayed batch changes nothing.
+    """
+    signups = customers.select(F.col("id").alias("customer_id"), F.col("created_at").alias("signed_up"), F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("timestamp_ntz").alias("happened_at"))
+    happened = events.select("customer_id", F.lit(None).cast("timestamp_ntz").alias("signed_up"), "id", "happened_at", F.lit(True).alias("is_event"))
+    feed = happened.unionByName(signups.withColumn("is_event", F.lit(False)))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        report = f"{base}/report"
+        if versions.is_complete(spark, versions.version_path(report, batch_id + 1)):
+            return
+        new = batch.where("NOT is_event AND customer_id IS NOT NULL").groupBy("customer_id").agg(F.min("signed_up").alias("signed_up"))
+        new.write.mode("overwrite").parquet(_batch_path(f"{base}/signups", batch_id))
+        known = _read_batches(spark, f"{base}/signups", _SEEN_SCHEMA).groupBy("customer_id").agg(F.min("signed_up").alias("signed_up"))
+        open_events = batch.where("is_event").select("id", "customer_id", "happened_at")
+        before = versions.latest(spark, report, before=batch_id + 1)
+        if before is not None:
+            open_events = open_events.unionByName(spark.read.schema(_UNKNOWN_SCHEMA).parquet(versions.version_path(report, before)))
+        limit = F.col("happened_at") + F.make_dt_interval(F.lit(grace_days))
+        left = open_events.distinct().join(known, "customer_id", "left").where(~F.coalesce(F.col("signed_up") <= limit, F.lit(False)))
+        versions.write_version(left.select("id", "customer_id", "happened_at"), report, batch_id + 1)
+
+    return _start(feed.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), trigger)
+
+
+def read_unknown_customers(spark: SparkSession, base: str) -> DataFrame:
+    """``id, customer_id, happened_at`` of the events reported as of the latest complete micro-batch."""
+    stored = versions.read_latest(spark, f"{base}/report", _UNKNOWN_SCHEMA)
+    return spark.createDataFrame([], _UNKNOWN_SCHEMA) if stored is None else stored
+
+
 # Running rule checks --------------------------------------------------------------
 
 

@@ -123,3 +123,49 @@ def test_ranges_without_bounds_or_rows(spark, store):
     ranges.add(spark.createDataFrame([(1, 1, "paid", None), (1, 1, "paid", None)], ORDERS), store)
     ranges.split(spark, store, ["2025-01-01"])
     assert rows_of(ranges.read(spark, store).select("id", "range_from", "range_to")) == [(1, None, dt.datetime(2025, 1, 1))] * 2
+
+
+def test_one_customers_events_open_few_files(spark, tables_dir, store):
+    from retailkit.operators.visibility import customer_events
+    from retailkit.sources import buckets
+
+    events = read_table(spark, tables_dir, "web_events")
+    buckets.create(events, store, "customer_id", buckets=16)
+    every = list(Path(store, "rows").rglob("*.parquet"))
+    busiest = events.groupBy("customer_id").count().orderBy(F.desc("count")).first().customer_id
+    for customer in (busiest, events.agg(F.max("customer_id")).first()[0]):
+        mine = buckets.read_key(spark, store, "customer_id", customer)
+        assert 0 < len(mine.inputFiles()) <= len(every) / 8
+        assert_same_rows(rows_of(customer_events(mine, customer)), rows_of(customer_events(events, customer)))
+    assert buckets.read_key(spark, store, "customer_id", -5).count() == 0
+
+
+def test_an_append_reads_stored_keys_near_its_own_only(spark, store):
+    storage.store_table(_customers(spark, range(1, 2000)), store, "customers")
+    seen = []
+    original = storage.quality.check_unique
+    storage.quality.check_unique = lambda df, spec, existing=None: seen.append(existing.count()) or original(df, spec, existing=existing)
+    try:
+        storage.append_rows(spark, _customers(spark, [5000, 5001]), store, "customers")
+        with pytest.raises(storage.RejectedWrite):
+            storage.append_rows(spark, _customers(spark, [1998, 2001]), store, "customers")
+    finally:
+        storage.quality.check_unique = original
+    assert seen == [0, 2] and storage.read_stored(spark, store, "customers").count() == 2001
+
+
+def test_unknown_customers_follow_both_streams(spark, scratch, store):
+    from retailkit.streaming import jobs as streaming
+
+    # Made-up events and sign-ups that arrive in two rounds: customer 2 signs up in time but late in the feed, 3 too late.
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    events = [[(1, 1, day(5), "{}"), (2, 2, day(5), "{}"), (3, 3, day(5), "{}")], [(3, 3, day(5), "{}"), (2, 2, day(5), "{}"), (4, 4, day(9), "{}")]]
+    signups = [[(1, None, day(0))], [(2, None, day(35)), (3, None, day(36))]]
+    want = [{2, 3}, {3, 4}]
+    for i in range(2):
+        spark.createDataFrame(events[i], WEB_EVENTS.schema).coalesce(1).write.parquet(f"{store}/events/part{i}")
+        spark.createDataFrame(signups[i], "id bigint, referrer_id bigint, created_at timestamp_ntz").coalesce(1).write.parquet(f"{store}/customers/part{i}")
+        for _ in range(2):  # a restart without new rows changes nothing
+            feeds = streaming.read_event_stream(spark, f"{store}/events/*", 1), streaming.read_customer_stream(spark, f"{store}/customers/*", 1)
+            streaming.stream_unknown_customers(*feeds, f"{store}/out", f"{store}/checkpoint").awaitTermination()
+            assert {r.id for r in streaming.read_unknown_customers(spark, f"{store}/out").collect()} == want[i]
