@@ -3,9 +3,12 @@
 Reference vectors (pivots) describe every vector by the ones nearest to it, in
 order.  Similar vectors have nearly the same nearest pivots, so candidates are
 retrieved from inverted lists: a vector is listed under every pair of its
-nearest pivots, and two vectors meet where they share two or more.  The more
-pivots there are, the more of them describe a vector, as near ones change places
-more easily.  Each candidate pair is verified by its cosine in double precision.
+nearest pivots, and two vectors meet where they share two or more.  How many
+pivots describe a vector is measured: as many as it takes for vectors just similar
+enough to meet.  Each candidate pair is verified by its cosine in double precision.
+
+Many models give vectors that all point roughly one way.  So pivots are chosen and
+compared by what sets vectors apart from their mean direction.
 
 No two pivots are close to each other.  So a dense group has few of its own, and
 its members have the same nearest ones however large the group is.
@@ -32,17 +35,49 @@ from retailkit.operators.components import connected_components
 PIVOTS = (32, 2048)  # fewest and most pivots; between them, the square root of the vectors' number
 DRAWN = 4  # vectors drawn for each pivot wanted
 APART = 0.6  # cosine from which a drawn vector is too close to a pivot to be another
+NEAR = (5, 24)  # fewest and most pivots that describe a vector
+MEET = 0.985  # share of similar vectors that are to meet
+PROBES = 1000  # vectors that this is measured on
 BLOCK = 1024  # vectors of a list that are compared at a time
 BATCH = 8192  # about the rows of lists that one call compares
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    """Vectors of length one; a zero vector stays.  Scaled first, so that no square is too large or small."""
+    scaled = vectors / np.maximum(np.abs(vectors).max(1, keepdims=True, initial=0), np.finfo(float).tiny)
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+class Pivots:
+    """Reference vectors for vectors of one length, from some ``drawn`` of these."""
+
+    def __init__(self, drawn: np.ndarray, wanted: int, least: float):
+        unit = _unit(drawn)
+        self.mean = unit.mean(0)
+        self.vectors = _spread(self._centred(unit), wanted)
+        self.near = self._described_by(unit[-PROBES:], least)  # the first ones are mostly pivots
+
+    def _centred(self, unit: np.ndarray) -> np.ndarray:
+        return _unit(unit - self.mean)
+
+    def _order(self, unit: np.ndarray, most: int) -> np.ndarray:
+        return np.argsort(-(self._centred(unit) @ self.vectors.T), axis=1, kind="stable")[:, :most]
 
+    def _described_by(self, unit: np.ndarray, least: float) -> int:
+        """How many nearest pivots vectors need so that made-up partners at a cosine of ``least`` share two of them."""
+        aside = np.random.default_rng(1).normal(size=unit.shape)
+        aside = _unit(aside - (aside * unit).sum(1, keepdims=True) * unit)
+        most = min(len(self.vectors), NEAR[1])
+        a, b = self._order(unit, most), self._order(least * unit + (1 - least**2) ** 0.5 * aside, most)
+        for near in range(min(NEAR[0], most), most):
+            shared = sum((a[:, [i]] == b[:, :near]).any(1).astype(int) for i in range(near))
+            if (shared >= 2).mean() >= MEET:
+                return near
+        return most
 
-def _nearest(pivots: int) -> int:
-    """How many of ``pivots`` describe a vector: 5 of up to 127, and one more for each four times as many."""
-    return max(5, (pivots.bit_length() + 4) // 2)
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The pivots that describe each vector, sorted by number."""
+        return np.sort(self._order(_unit(vectors), self.near), axis=1).astype(np.int32)
 
 
 def _spread(drawn: np.ndarray, wanted: int) -> np.ndarray:
@@ -110,16 +145,17 @@ def _links(groups: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     n = groups.count()
     wanted = min(max(PIVOTS[0], math.isqrt(n)), PIVOTS[1])
     drawn = groups.orderBy(F.xxhash64("vector"), "label").limit(DRAWN * wanted).select("vector").toPandas()["vector"]
-    pivots: dict[int, np.ndarray] = {}  # by length of vector
-    for length in {len(p) for p in drawn}:
-        pivots[length] = _spread(_unit(np.array([p for p in drawn if len(p) == length], float)), wanted)
+    pivots = {length: Pivots(np.array([p for p in drawn if len(p) == length], float), wanted, least) for length in {len(p) for p in drawn}}
 
     @F.pandas_udf("array<int>")
     def nearest(batch: pd.Series) -> pd.Series:
-        out = []
-        for x in batch:
-            near = pivots.get(len(x))
-            out.append(np.zeros(1, np.int32) if near is None else np.sort(np.argsort(-(near @ x), kind="stable")[: _nearest(len(near))]).astype(np.int32))
+        out = np.empty(len(batch), object)
+        lengths = batch.map(len).to_numpy()
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            found = pivots[length].nearest(np.stack(batch.to_numpy()[at]).astype(float)) if length in pivots else np.zeros((len(at), 1), np.int32)
+            for i, near in zip(at, found):
+                out[i] = near
         return pd.Series(out)
 
     described = groups.withColumn("near", nearest("vector")).withColumn("length", F.size("vector"))

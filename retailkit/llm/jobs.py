@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailkit.llm import chat, embeddings, lexicon, lines, mixing, packing, pages, private, quality, search, simhash, token_files, whitening
-from retailkit.llm.common import read, whole
+from retailkit.llm import chat, embeddings, lines, mixing, packing, pages, private, quality, search, simhash, token_files, whitening
+from retailkit.llm.common import read
 from retailkit.sources.versions import new_location
 
 GOOD = 0.3  # score from which a document counts as good
@@ -63,27 +63,6 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return packed.withColumns({"length": F.col("length").cast("long")})
 
 
-def edited_document_likeness(spark: SparkSession, root: str) -> DataFrame:
-    """How alike the fingerprints of a document, of its edited text and of the next document are.
-
-    The edited text has its second half replaced by the start of the next document.
-    """
-    docs = read(spark, root, "documents").select("doc_id", whole(F.col("text")).alias("text"))
-    terms = lexicon.band_lexicon(docs)
-    marked = docs.withColumn("fingerprint", lexicon.fingerprint(F.col("text"), terms))
-    lined = lexicon.with_next(marked, ["text", "fingerprint"])
-    n = F.char_length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    out = lined.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-    out = out.withColumn("edited_fingerprint", lexicon.fingerprint(F.col("edited"), terms))
-    return out.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        lexicon.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        lexicon.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.similar_vectors(read(spark, root, "embeddings"))

@@ -112,12 +112,13 @@ def likeness(a: Column, b: Column) -> Column:
     return sum(same[1:], same[0]) / F.lit(float(PARTS))
 
 
-def with_next(docs: DataFrame, values: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, values: list[str], prepare=lambda rows: rows) -> DataFrame:
     """Add ``next_<v>`` for each of ``values``: that of the next row in descending order of ``doc_id``, for the last row the first's.
 
     The rows are cut into ranges of ``doc_id`` of about :data:`NEIGHBOURS` rows.
     A range gets the first row of the range that follows as a guest.  Repeated
-    ``doc_id`` stay together, and rows without one come last.
+    ``doc_id`` stay together, and rows without one come last.  ``prepare`` adds
+    costly columns to the rows, once for each row and guest.
     """
     key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)).cast("long"))
     rows = docs.select(*docs.columns, key.alias("_key"))
@@ -135,9 +136,9 @@ def with_next(docs: DataFrame, values: list[str]) -> DataFrame:
     order = sorted(firsts, reverse=True)
     follows = [(firsts[b], a) for a, b in zip(order, order[1:] + order[:1])]
     if not follows:
-        return docs.select(*docs.columns, *(F.col(v).alias(f"next_{v}") for v in values))
+        return prepare(docs).select("*", *(F.col(v).alias(f"next_{v}") for v in values))
     guests = F.broadcast(docs.sparkSession.createDataFrame(follows, "_first long, _to int"))
     guest_rows = rows.join(guests, F.col("_key") == F.col("_first")).select(*rows.columns, F.col("_to").alias("_range"), F.lit(True).alias("_guest"))
     line = Window.partitionBy("_range").orderBy("_guest", F.desc("_key"))
-    lined = ranged.withColumn("_guest", F.lit(False)).unionByName(guest_rows)
+    lined = prepare(ranged.withColumn("_guest", F.lit(False)).unionByName(guest_rows))
     return lined.withColumns({f"next_{v}": F.lead(v).over(line) for v in values}).where("NOT _guest").drop("_key", "_range", "_guest")

@@ -3,7 +3,8 @@
 E-mail and IP addresses, card and phone numbers have formats of their own.  They
 are also the seeds for identifiers that have none: the words before a seed are a
 lexical pattern ("call me at ..."), and other things with digits that follow the
-same words are likely of the same kind.
+same words are likely of the same kind.  Long mixtures of letters and digits, the
+shape of keys and tokens, are seeds too, but are reported only after such words.
 
 Spark scores the graph of patterns and instances in turns.  A pattern is as good
 as its instances are on average, an instance as good as the patterns it follows,
@@ -16,6 +17,8 @@ scoring is repeated until no pattern is added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,7 +32,7 @@ TURNS = 3  # turns of scoring
 CONFIDENCE = 0.6  # least score of a pattern that finds identifiers
 SUPPORT = 5  # different seeds or identifiers found before that such a pattern needs
 SPANS = "array<struct<kind:int,start:int,end:int>>"
-MENTIONS = "array<struct<start:int,end:int,pattern:long,instance:long,seed:boolean>>"
+MENTIONS = "array<struct<start:int,end:int,pattern:long,instance:long,seed:boolean,formatted:boolean>>"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,6 +41,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_KEY = re.compile(r"(?=.*[A-Za-z])(?=(?:.*?[0-9]){4})[A-Za-z0-9_+/=-]{20,}")
 _WITH_DIGITS = re.compile(r"(?<!\S)(?=\S*[0-9])\S+")
 
 
@@ -71,21 +75,24 @@ def formatted(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
-def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, bool]]:
+def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, bool, bool]]:
     """Seeds and possible identifiers with the hashes of the two words before them and of themselves."""
-    places = [(s, e, True) for _, s, e in spans]
+    places = [(s, e, True, True) for _, s, e in spans]
     if _DIGIT.search(text):
+        starts, ends = [s for _, s, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
         for m in _WITH_DIGITS.finditer(text):
             bare = m[0].strip(".,;:!?\"'()[]<>|")
             start = m.start() + m[0].find(bare)
-            if len(_DIGIT.findall(bare)) >= 4 and not any(s < start + len(bare) and start < e for _, s, e in spans):
-                places.append((start, start + len(bare), False))
+            end = start + len(bare)
+            # Of the spans that begin before its end, the one that reaches furthest tells whether any overlaps.
+            if len(_DIGIT.findall(bare)) >= 4 and ends[bisect_left(starts, end)] <= start:
+                places.append((start, end, _KEY.fullmatch(bare) is not None, False))
     out = []
-    for start, end, seed in places:
+    for start, end, seed, known in places:
         before = text[max(0, start - 200) : start].rstrip("\"'([<").lower().split()[-2:]
         if before:
             pattern = _DIGIT.sub("0", " ".join(before))
-            out.append((start, end, _signed(pattern), _signed(text[start:end]), seed))
+            out.append((start, end, _signed(pattern), _signed(text[start:end]), seed, known))
     return out
 
 
@@ -142,14 +149,14 @@ def find_private(docs: DataFrame) -> DataFrame:
         as_rows = lambda names, rows: [dict(zip(names, r)) for r in rows]
         return pd.DataFrame({
             "base": [as_rows(("kind", "start", "end"), b) for b in base],
-            "mentions": [as_rows(("start", "end", "pattern", "instance", "seed"), m) for m in seen],
+            "mentions": [as_rows(("start", "end", "pattern", "instance", "seed", "formatted"), m) for m in seen],
         })
 
     text_hash = F.xxhash64("doc_id", "text")
     rows = fixed(docs.select("doc_id", text_hash.alias("row"), read(whole(F.col("text"))).alias("found")).select("doc_id", "row", "found.*"))
     seen = rows.select("row", F.inline("mentions"))
     sure = _scored(fixed(seen.select("pattern", "instance", "seed").distinct()))
-    extra = seen.where("NOT seed").join(sure, F.bitwise_not("pattern") == F.bitwise_not("sure"), "left_semi")
+    extra = seen.where("NOT formatted").join(sure, F.bitwise_not("pattern") == F.bitwise_not("sure"), "left_semi")
     span = F.struct(F.lit(len(KINDS) - 1).alias("kind"), "start", "end")
     extra = extra.groupBy(F.col("row").alias("of")).agg(F.collect_set(span).alias("extra"))
     both = F.when(F.col("extra").isNull(), F.col("base")).otherwise(

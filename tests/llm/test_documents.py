@@ -168,3 +168,27 @@ def test_odd_rows_and_empty_tables(odd_docs, operator):
     assert operator(odd_docs.limit(0)).count() == 0
     rows = operator(odd_docs).count()
     assert rows == odd_docs.count() or operator is mixing.mixed_documents and rows
+
+
+def test_secrets_are_found_after_words_that_introduce_them(spark):
+    # Made-up keys: long mixtures of digits and letters, and one short value after the same words.
+    rng = np.random.default_rng(6)
+    key = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
+    rows = [(i, f'set token = "{key(40)}" here') for i in range(8)] + [(20, 'set token = "4711-x9"'), (21, f"file {key(40)} is old")]
+    got = {r.doc_id: r.s for r in private.find_private(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", private.as_text(F.col("spans")).alias("s")).collect()}
+    assert [got[i] for i in range(8)] == ["identifier:13:53"] * 8 and (got[20], got[21]) == ("identifier:13:20", "")
+
+
+def test_long_texts_full_of_personal_data():
+    # Made-up addresses and numbers; work must not grow with the square of their number.
+    text = " ".join(f"user{i}@example.com 10{i:05}x" for i in range(60_000))
+    assert sum(not known for *_, known in private.mentions(text, private.formatted(text))) == 60_000
+
+
+def test_fingerprints_are_computed_with_the_next_documents(docs):
+    terms = lexicon.band_lexicon(docs, (0.0, 0.5))
+    order = sorted(docs.collect(), key=lambda r: -r.doc_id)
+    prints = {r.doc_id: r.p for r in docs.select("doc_id", lexicon.fingerprint(F.col("text"), terms).alias("p")).collect()}
+    add = lambda rows: rows.withColumn("p", lexicon.fingerprint(F.col("text"), terms))
+    got = {r.doc_id: (r.p, r.next_p) for r in lexicon.with_next(docs.select("doc_id", "text"), ["p"], add).collect()}
+    assert got == {a.doc_id: (prints[a.doc_id], prints[b.doc_id]) for a, b in zip(order, order[1:] + order[:1])}

@@ -159,3 +159,19 @@ def test_links_are_found_with_few_and_many_pivots(spark, monkeypatch, pivots):
     base = rng.normal(size=(4000, 64))
     near = base[:2000] + 0.38 * rng.normal(size=(2000, 64))
     assert 0.97 <= _share_found(spark, np.vstack([base, near])) <= 1
+
+
+def test_links_among_vectors_that_point_one_way(spark):
+    rng = np.random.default_rng(9)
+    own = rng.normal(size=(3000, 64))
+    own[1500:] = own[:1500] + 0.75 * rng.normal(size=(1500, 64))
+    vectors = 2 * np.eye(64)[0] + own / np.linalg.norm(own, axis=1, keepdims=True)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (unit @ unit.T).mean() > 0.75
+    assert 0.95 <= _share_found(spark, vectors) <= 1
+
+
+def test_components_of_any_size_link(spark):
+    rows = [(1, [1e200, 2e200], 0), (2, [1e-200, 2e-200], 0), (3, [1.0, 2.1], 0), (4, [2e200, -1e200], 0)]
+    got = embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4)}
