@@ -62,5 +62,6 @@ def test_mix_and_packing_hold_what_they_are_given(table):
     words = lambda df: sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in df.collect())
     assert abs(words(mixed) - words(table)) <= 64
     packed = corpus_pipeline.pack_sequences(table.sparkSession, table, "")
-    used = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
-    assert max(r.n for r in used) <= 2048 and len(used) <= sum(r.n for r in used) / 2048 + 2
+    used = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    assert all(r.n == r.end <= 2048 for r in used)
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in table.collect()}
