@@ -84,8 +84,10 @@ def moving_average(rev: DataFrame, n: int = 3, partition_by: tuple[str, ...] = (
     Rows are counted, not months: a month without a row is skipped by the
     frame.  Means are exact and rounded half away from zero to cents.  The
     window has no partition key by default: its input has one row per cohort
-    month, which the calendar bounds.
+    month, which the calendar bounds.  ``n`` is at most 9, so that means stay exact.
     """
+    if not 1 <= n <= 9:
+        raise ValueError("n must lie between 1 and 9")
     w = Window.partitionBy(*partition_by).orderBy("cohort_month").rowsBetween(-(n - 1), 0)
     scale = max(_scale(rev, "revenue"), _scale(rev, "margin"))
     cnt = F.count(F.lit(1)).over(w)

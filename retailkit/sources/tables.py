@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailkit.schemas import TABLES
 
@@ -39,11 +38,3 @@ def distinct_events(events: DataFrame) -> DataFrame:
     ``id``, which is close to unique, so it is never skewed.
     """
     return events.distinct()
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLES[name].schema)
-
-
-def with_literal(df: DataFrame, **cols) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in cols.items()})
