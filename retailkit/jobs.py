@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from retailkit.operators import (
     attribution, baskets, cohorts, credit, forecast, history, orders, payments, portfolio, quality, referrals, sales, sequence, visibility, visits,
 )
-from retailkit.plans import history_store, ltv
+from retailkit.plans import history_store, ltv, valid_load
 from retailkit.sources import partitions, snapshots, storage, versions
 from retailkit.sources.tables import distinct_events, read_table, read_tables
 from retailkit.streaming import jobs as streaming_jobs
@@ -180,6 +180,11 @@ def sales_facts(spark: SparkSession, root: str) -> DataFrame:
     return sales.read_facts(spark, path)
 
 
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """What each product sells and earns, and the share of revenue that it and better ones bring."""
+    return sales.product_sales(sales_facts(spark, root), read_table(spark, root, "products"))
+
+
 def _paid_revenue(spark: SparkSession, root: str) -> DataFrame:
     """``customer_id, created_at, gross_revenue, cogs`` of every paid order with priced lines."""
     t = _tables(spark, root, ["shop_orders", "order_items", "products"])
@@ -303,6 +308,11 @@ def technology_coverage(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.technology_coverage(read_table(spark, root, "skills"), read_table(spark, root, "projects"))
 
 
+def project_staffing(spark: SparkSession, root: str) -> DataFrame:
+    """For every open project the five people who know most of its technologies."""
+    return portfolio.project_staffing(*(read_table(spark, root, n) for n in ("projects", "skills", "people")))
+
+
 # Data quality -----------------------------------------------------------------
 
 
@@ -338,6 +348,13 @@ def validate_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("table string, rule string, key string").parquet(path)
 
 
+def load_valid_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store the rows of all tables that keep every rule, the others in quarantine; return the keys of the loaded ones."""
+    path = versions.new_location(spark, "valid_tables")
+    valid_load.load_valid_tables(read_tables(spark, root), path)
+    return valid_load.loaded_keys(spark, path)
+
+
 # Per-customer event views ---------------------------------------------------
 
 EXAMPLE_CUSTOMER = 10000000001

@@ -80,6 +80,11 @@ def _technology(name: Column) -> Column:
     return F.lower(F.btrim(name, F.lit(" \t\r\n")))
 
 
+def _technologies(stack: Column) -> Column:
+    """Distinct technologies of a comma-separated list."""
+    return F.array_distinct(F.transform(F.split(stack, ","), _technology))
+
+
 def technology_coverage(skills: DataFrame, projects: DataFrame) -> DataFrame:
     """``technology, people, projects, open_projects``: who knows a technology and what uses it.
 
@@ -89,6 +94,30 @@ def technology_coverage(skills: DataFrame, projects: DataFrame) -> DataFrame:
     """
     known = skills.select(_technology(F.col("name")).alias("technology"), "person_id").distinct()
     known = known.select("technology", F.col("person_id").isNotNull().cast("int").alias("people"), F.lit(0).alias("projects"), F.lit(0).alias("open_projects"))
-    stack = F.array_distinct(F.transform(F.split("tech_stack", ","), _technology))
-    used = projects.select(F.explode(stack).alias("technology"), F.lit(0).alias("people"), F.lit(1).alias("projects"), F.col("end_date").isNull().cast("int").alias("open_projects"))
+    used = projects.select(F.explode(_technologies(F.col("tech_stack"))).alias("technology"), F.lit(0).alias("people"), F.lit(1).alias("projects"), F.col("end_date").isNull().cast("int").alias("open_projects"))
     return known.union(used).where("technology != ''").groupBy("technology").agg(*(F.sum(c).alias(c) for c in ("people", "projects", "open_projects")))
+
+
+def project_staffing(projects: DataFrame, skills: DataFrame, people: DataFrame, places: int = 5) -> DataFrame:
+    """``project_id, place, person_id, required, known, score``: who knows most of an open project's technologies.
+
+    People are ranked by the technologies they know, then by their summed skill
+    scores, then by id; the project's own person is left out.  Many projects need
+    the same technologies, so people are ranked once for each distinct set of them,
+    with one place more than asked for, as only one of them can own the project.
+    """
+    needed = F.sort_array(F.array_remove(_technologies(F.col("tech_stack")), ""))
+    open_projects = projects.where("end_date IS NULL").select(F.col("id").alias("project_id"), F.col("person_id").alias("owner"), needed.alias("needed")).distinct()
+    known = skills.join(people.select(F.col("id").alias("person_id")), "person_id", "left_semi")
+    known = known.groupBy("person_id", _technology(F.col("name")).alias("technology")).agg(F.max(skill_score(F.col("level"), F.col("years"))).alias("best"))
+
+    sets = open_projects.select("needed").distinct().select("needed", F.explode("needed").alias("technology"))
+    matches = sets.join(known, "technology").groupBy("needed", "person_id").agg(F.count("*").cast("int").alias("known"), F.coalesce(F.sum("best"), F.lit(0)).alias("score"))
+    order = [F.desc("known"), F.desc("score"), F.asc("person_id")]
+    best = matches.withColumn("rank", F.row_number().over(Window.partitionBy("needed").orderBy(*order))).where(F.col("rank") <= places + 1)
+
+    candidates = open_projects.join(best, "needed").where(~F.col("owner").eqNullSafe(F.col("person_id")))
+    place = F.row_number().over(Window.partitionBy("project_id").orderBy("rank"))
+    return candidates.withColumn("place", place).where(F.col("place") <= places).select(
+        "project_id", "place", "person_id", F.size("needed").alias("required"), "known", "score"
+    )

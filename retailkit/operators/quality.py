@@ -31,12 +31,17 @@ def _spec(table: str | TableSpec) -> TableSpec:
     return table if isinstance(table, TableSpec) else TABLES[table]
 
 
+def names_of_broken(rules: list[tuple[str, Column]]) -> Column:
+    """Names of the rules (name, broken-condition) that a row breaks, as an array; a NULL condition is not broken."""
+    names = F.array(*(F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules)).cast("array<string>")
+    return F.filter(names, lambda x: x.isNotNull())
+
+
 def _row_rules(df: DataFrame, spec: TableSpec, rules: list[tuple[str, Column]]) -> DataFrame:
     """Rows breaking any of ``rules`` (name, broken-condition), one output row per broken rule."""
     if not rules:
         return _empty(df)
-    broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
-    hits = df.select(key_text(spec.schema, spec.key).alias("key"), F.filter(broken, lambda x: x.isNotNull()).alias("_r"))
+    hits = df.select(key_text(spec.schema, spec.key).alias("key"), names_of_broken(rules).alias("_r"))
     return hits.where(F.size("_r") > 0).select(
         F.lit(spec.name).alias("table"), F.explode("_r").alias("rule"), "key"
     )
@@ -63,6 +68,11 @@ def type_rules(spec: TableSpec) -> list[tuple[str, Column]]:
     return rules
 
 
+def row_rules(spec: TableSpec) -> list[tuple[str, Column]]:
+    """All rules that a row keeps or breaks by itself."""
+    return not_null_rules(spec) + value_rules(spec) + type_rules(spec)
+
+
 def check_not_null(df: DataFrame, table: str | TableSpec, cols=None) -> DataFrame:
     """Rows holding NULL in a required column (empty text is not NULL)."""
     spec = _spec(table)
@@ -84,7 +94,7 @@ def check_types(df: DataFrame, table: str | TableSpec) -> DataFrame:
 def check_row_rules(df: DataFrame, table: str | TableSpec) -> DataFrame:
     """Not-null, value and type rules together, in one scan of the table."""
     spec = _spec(table)
-    return _row_rules(df, spec, not_null_rules(spec) + value_rules(spec) + type_rules(spec))
+    return _row_rules(df, spec, row_rules(spec))
 
 
 def check_unique(df: DataFrame, table: str | TableSpec, key=None, existing: DataFrame | None = None) -> DataFrame:

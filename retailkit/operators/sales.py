@@ -7,7 +7,7 @@ or neither, and a report over some months reads only those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailkit.functions.money import line_cost, line_revenue
@@ -63,3 +63,30 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The unusable lines as they were, each with every reason."""
     return spark.read.schema(STORED_SCHEMA).parquet(path).where("NOT usable").select(*QUARANTINE_COLUMNS)
+
+
+def product_sales(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_id, orders, customers, units, revenue, margin, top_share`` of every product, unsold ones included.
+
+    ``top_share`` is the part of all revenue that this product and those with at
+    least its revenue bring; NULL if nothing was earned.  The running total goes over
+    distinct revenues in bands of about a thousandth of their size: one window
+    within each band and one over the bands, whose number does not grow with the
+    products.
+    """
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(24,2)").alias(c)
+    sold = facts.groupBy(F.col("product_id").alias("sold_id")).agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"), F.sum("qty").alias("units"), money("revenue"), money("margin")
+    )
+    rows = products.select(F.col("id").alias("product_id")).join(sold, F.col("product_id") == F.col("sold_id"), "left").drop("sold_id").fillna(0, ["orders", "customers", "units", "revenue", "margin"])
+
+    earned = rows.groupBy(F.col("revenue").alias("level")).agg(F.sum("revenue").alias("earned"))
+    earned = earned.withColumn("band", F.when(F.col("level") > 0, F.floor(F.ln(F.col("level").cast("double")) * 1000)))
+    within = F.sum("earned").over(Window.partitionBy("band").orderBy(F.desc("level")))
+    above = Window.orderBy(F.desc_nulls_last("of")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = earned.groupBy(F.col("band").alias("of")).agg(F.sum("earned").alias("held"))
+    bands = bands.select("of", F.coalesce(F.sum("held").over(above), F.lit(0)).alias("above"), F.sum("held").over(Window.partitionBy()).alias("total"))
+    running = earned.withColumn("within", within).join(bands, F.col("band").eqNullSafe(F.col("of")))
+    top = (F.col("within") + F.col("above")).cast("double")
+    shares = running.select("level", F.when(F.col("total") != 0, top / F.col("total").cast("double")).alias("top_share"))
+    return rows.join(shares, F.col("revenue") == F.col("level")).drop("level")
