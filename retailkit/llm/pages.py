@@ -1,16 +1,20 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are filled into the same template.  A few pages of each host
-are aligned with each other by simple tree matching: children are matched in
+Pages of one host are filled into the same template.  All pages of a host are
+aligned with some others of it by simple tree matching: children are matched in
 order so that as many nodes as possible have a partner with the same tag.  Text
-that its partners repeat is constant and belongs to the template; text that
-varies fills a slot.  The induced wrapper, a small set of constant nodes for each
-host, is then applied to every page of the host: its text is what stands in
-slots, without those whose element says that they are something else than the
-article (menus, footers, adverts, forms, comments and so on).
-
-Two pages may carry the same article, so text inside an ``article`` or ``main``
-element is content even where it is repeated.
+that a partner repeats is constant in that pair; text that varies fills a slot.
+How many of a host's pairs repeat a text decides whether it belongs to the
+template.  This wrapper, a set of constant texts for each host, is then applied to
+every page of the host: its text is what stands in slots, without those whose
+element says that they are something else than the article (menus, footers,
+adverts, forms, comments and so on).
+
+Two pages may carry the same article.  So pairs that are alike nearly throughout
+say nothing about the template, and inside an ``article`` or ``main`` element a
+text must be repeated by most pairs of a host, and by several, to be left out.
+
+Pages are aligned as outlines, which hold checksums in place of texts.
 """
 
 from __future__ import annotations
@@ -19,19 +23,20 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import reduce
 from html import unescape
-from operator import or_
 from zlib import crc32
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailkit.llm.common import fixed, whole
 
-SAMPLES = 4  # pages of a host that its wrapper is induced from
+GROUP = 8  # different pages of a host that are aligned with each other, on average
+ALIKE = 0.8  # part of a page's text from which on two pages count as copies
+REPEATED = 0.1  # part of a host's pairs that must repeat a text of its template
+REPEATED_INSIDE = 0.5  # the same inside an article,
+PAIRS_INSIDE = 8  # and the least number of such pairs
 STRETCH = 16  # children of the shorter of two lists that are aligned at a time
 LEVELS = 100  # levels of a page that are aligned one by one
 WRAPPER_ROWS = 50_000  # hosts whose wrappers are sent to every task; beyond that they are joined by a shuffle
@@ -210,7 +215,7 @@ def _matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 
 def _folded(root: Node) -> Node:
-    """The tree with its shapes and at most :data:`LEVELS` levels: texts from further down are children of the last one."""
+    """The tree with at most :data:`LEVELS` levels: texts from further down are children of the last one."""
     level = [root]
     for _ in range(LEVELS):
         level = [c for n in level for c in n.children]
@@ -222,12 +227,6 @@ def _folded(root: Node) -> Node:
             if not below.tag:
                 texts.append(below)
         node.children = texts
-    order = [root]
-    for node in order:
-        order += node.children
-    for node in reversed(order):
-        node.shape = hash((node.tag, node.aside, *(c.shape for c in node.children)))
-        node.content = hash((node.tag, node.aside, node.text, *(c.content for c in node.children)))
     return root
 
 
@@ -235,15 +234,76 @@ def _constant(text: str) -> int:
     return crc32(" ".join(text.split()).encode("utf-8", "surrogatepass"))
 
 
-def induce(pages: list[str]) -> list[int]:
-    """Checksums of the texts that aligned pages repeat in the same place; none for fewer than two different pages."""
-    trees = [_folded(parse(p)) for p in sorted(set(pages))]
-    pairs = zip(trees, trees[1:] + trees[:1]) if len(trees) > 1 else ()
-    return sorted({_constant(a.text) for x, y in pairs for a, b in _matched(x, y)[1] if a.text == b.text and a.text.strip()})
+def outline(html: str) -> str:
+    """A page's elements in order, each with ``)`` after its children, and for each text its checksum and length.
+
+    Elements that are no part of an article are marked by ``-`` and have no children.
+    """
+    out: list[str] = []
+    stack: list[Node | None] = [_folded(parse(html))]
+    while stack:
+        node = stack.pop()
+        if node is None:
+            out.append(")")
+        elif node.tag:
+            out.append(("-" if node.aside else "+") + node.tag)
+            stack += [None] if node.aside else [None, *reversed(node.children)]
+        elif size := len(node.text.strip()):
+            out.append(f"{_constant(node.text)}:{size}")
+    return " ".join(out)
+
+
+def _tree(outlined: str) -> Node:
+    """The tree of an outline, with the hashes that alignment needs."""
+    root = Node("")
+    path, order = [root], []
+    for part in outlined.split(" "):
+        if part == ")":
+            path.pop()
+            continue
+        node = Node(part[1:], aside=part[0] == "-") if part[0] in "+-" else Node("", part)
+        path[-1].children.append(node)
+        order.append(node)
+        if node.tag:
+            path.append(node)
+    for node in reversed(order):
+        node.shape = hash((node.tag, node.aside, *(c.shape for c in node.children)))
+        node.content = hash((node.tag, node.aside, node.text, *(c.content for c in node.children)))
+    return root.children[0]
+
+
+def _length(texts) -> int:
+    return sum(int(t.partition(":")[2]) for t in texts)
+
+
+def _texts(root: Node) -> list[str]:
+    order = [root]
+    for node in order:
+        order += node.children
+    return [n.text for n in order if not n.tag]
+
+
+def repeated_texts(outlines: list[str]) -> list[list[int]]:
+    """For each pair of neighbours among different pages the checksums of texts that both have in the same place.
+
+    The last page is the first one's neighbour.  Pairs of copies are left out.
+    """
+    trees = [_tree(o) for o in sorted(set(outlines))]
+    sizes = [_length(_texts(t)) for t in trees]
+    out = []
+    for i in range(len(trees) if len(trees) > 2 else len(trees) - 1):
+        j = (i + 1) % len(trees)
+        same = [a.text for a, b in _matched(trees[i], trees[j])[1] if a.text == b.text]
+        if _length(same) <= ALIKE * min(sizes[i], sizes[j]):
+            out.append(sorted({int(t.partition(":")[0]) for t in same}))
+    return out
+
 
+def main_text(html: str, wrapper: frozenset[int] = frozenset(), inside: frozenset[int] = frozenset()) -> str:
+    """Text in the slots of a page, white space within it as one space, blocks joined by one.
 
-def main_text(html: str, wrapper: frozenset[int] = frozenset()) -> str:
-    """Text in the slots of a page, white space within it as one space, blocks joined by one."""
+    ``wrapper`` holds the template's texts, ``inside`` those that it has within articles.
+    """
     root = parse(html)
     out: list[str] = []
     stack = [(root, False)]
@@ -258,7 +318,7 @@ def main_text(html: str, wrapper: frozenset[int] = frozenset()) -> str:
     while stack:
         node, done = stack.pop()
         if not node.tag:
-            if regions or _constant(node.text) not in wrapper:
+            if _constant(node.text) not in (inside if regions else wrapper):
                 out.append(node.text)
         elif done or node.tag in VOID:
             out.append("" if node.tag == "wbr" else " ")
@@ -286,19 +346,30 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.regexp_extract("url", _HOST, 1)
     rows = pages.select("page_id", "url", whole(F.col("html")).alias("html"), F.when(host != "", F.lower(host)).alias("host"))
-    draws = [F.xxhash64("page_id", F.lit(i)) for i in range(SAMPLES)]
-    drawn = rows.where("host IS NOT NULL").groupBy(F.col("host").alias("of")).agg(*(F.min(d).alias(f"draw{i}") for i, d in enumerate(draws)))
-    is_drawn = reduce(or_, (d == F.col(f"draw{i}") for i, d in enumerate(draws)))
-    samples = rows.join(_sized(drawn), (F.col("host") == F.col("of")) & is_drawn).groupBy("host").agg(F.collect_set("html").alias("pages"))
-
-    @F.pandas_udf("array<long>")
-    def induced(hosts: pd.Series) -> pd.Series:
-        return hosts.map(lambda pages: np.array(induce(list(pages)), np.int64))
 
     @F.pandas_udf("string")
-    def extracted(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, frozenset(() if w is None else w)) for h, w in zip(html, wrapper)], dtype=object)
+    def outlined(html: pd.Series) -> pd.Series:
+        return html.map(outline)
 
-    wrappers = _sized(samples.select(F.col("host").alias("of"), induced("pages").alias("wrapper")))
-    return rows.join(wrappers, F.col("host") == F.col("of"), "left").select("page_id", "url", extracted("html", "wrapper").alias("text"))
+    @F.pandas_udf("array<array<long>>")
+    def repeated(groups: pd.Series) -> pd.Series:
+        return groups.map(lambda outlines: repeated_texts(list(outlines)))
 
+    @F.pandas_udf("string")
+    def extracted(html: pd.Series, wrapper: pd.Series, inside: pd.Series) -> pd.Series:
+        texts = lambda w: frozenset(() if w is None else w)
+        return pd.Series([main_text(h, texts(w), texts(i)) for h, w, i in zip(html, wrapper, inside)], dtype=object)
+
+    outlines = fixed(rows.where("host IS NOT NULL").select("host", outlined("html").alias("outline")))
+    hosts = outlines.groupBy(F.col("host").alias("of")).agg(F.ceil(F.approx_count_distinct("outline") / GROUP).alias("groups"))
+    # Copies fall into one group and count once; so groups are small, however many pages a host has.
+    group = F.pmod(F.xxhash64("outline"), F.col("groups")).alias("group")
+    groups = outlines.join(_sized(hosts), F.col("host") == F.col("of")).groupBy("host", group).agg(F.collect_set("outline").alias("outlines"))
+    pairs = fixed(groups.where(F.size("outlines") > 1).select("host", F.explode(repeated("outlines")).alias("texts")))
+
+    counts = pairs.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
+    counts = counts.join(_sized(pairs.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("pairs"))), F.col("host") == F.col("of"))
+    inside = F.when((F.col("n") >= REPEATED_INSIDE * F.col("pairs")) & (F.col("n") >= PAIRS_INSIDE), F.col("text"))
+    template = counts.where(F.col("n") >= REPEATED * F.col("pairs")).groupBy("of").agg(F.collect_list("text").alias("wrapper"), F.collect_list(inside).alias("inside"))
+    known = rows.join(_sized(template), F.col("host") == F.col("of"), "left")
+    return known.select("page_id", "url", extracted("html", "wrapper", "inside").alias("text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -101,20 +102,34 @@ def test_page_texts(spark):
     assert (got[10], got[11], got[12]) == ("Head Body text", "", "plain < text")
 
 
+def test_notices_inside_articles(spark):
+    # Made-up pages: every article ends in the same notice; a third of them are copies with few changes, some share a passage.
+    story = lambda i: f"<p>Copied story</p><p>Its second part {i % 3}</p>" if i % 3 == 0 else f"<p>Story {i}</p><p>Part {i}</p>" + "<p>Shared passage</p>" * (i % 5 == 1)
+    html = lambda i: f"<div>Top</div><article><h1>Title {i}</h1>{story(i)}<p>Read more in our shop</p></article>"
+    rows = [(i, f"http://a.example/{i}", html(i)) for i in range(90)] + [(i, f"http://b.example/{i}", html(i)) for i in range(90, 93)]
+    got = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = lambda i: " ".join(re.sub("<[^>]*>", " ", f"Title {i} {story(i)}").split())
+    assert got == {i: text(i) + " Read more in our shop" * (i >= 90) for i in range(93)}  # three pages are too few to tell
+
+
+def _wrapper(htmls):
+    return frozenset(sum(pages.repeated_texts([pages.outline(h) for h in htmls]), []))
+
+
 def test_wrappers_cover_long_and_deep_pages():
     # Made-up pages: thousands of blocks between the repeated ones, and elements that are never closed.
     page = lambda k, n: f"<p>Top line</p>{''.join(f'<p>Story {k} part {i}</p>' for i in range(n))}<div>Read our other stories</div>"
-    wrapper = frozenset(pages.induce([page(1, 3000), page(2, 4000), page(3, 20)]))
+    wrapper = _wrapper([page(1, 3000), page(2, 4000), page(3, 20)])
     assert pages.main_text(page(9, 2), wrapper) == "Story 9 part 0 Story 9 part 1"
     deep = ["<div>" * 20_000 + f"<p>Text {k}</p><p>Same end</p>" for k in range(3)]
-    assert pages.main_text(deep[0], frozenset(pages.induce(deep))) == "Text 0"
+    assert pages.main_text(deep[0], _wrapper(deep)) == "Text 0"
 
 
 def test_wrappers_hold_text_between_parts_of_varying_length():
     # Made-up pages: a notice between an article and comments.
     parts = lambda name, k, n: "\n".join(f"<p>{name} {k} {i}</p>" for i in range(n))
     page = lambda k, n, m: f"{parts('Story', k, n)}<p>Read on in our shop</p>{parts('Reply', k, m)}"
-    wrapper = frozenset(pages.induce([page(1, 50, 50), page(2, 10, 30), page(3, 300, 5)]))
+    wrapper = _wrapper([page(1, 50, 50), page(2, 10, 30), page(3, 300, 5)])
     assert pages.main_text(page(9, 1, 1), wrapper) == "Story 9 0 Reply 9 0"
 
 
