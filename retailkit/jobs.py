@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailkit.operators import (
-    attribution, baskets, cohorts, credit, forecast, history, orders, payments, portfolio, quality, referrals, sales, sequence, visibility, visits,
+    attribution, baskets, cohorts, credit, forecast, history, orders, payments, portfolio, quality, recommend, referrals, sales, sequence, visibility, visits,
 )
 from retailkit.plans import history_store, ltv, valid_load
 from retailkit.sources import partitions, snapshots, storage, versions
@@ -203,6 +203,13 @@ def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.customer_value_forecast(sold, dt.date(2025, 10, 1), dt.date(2025, 12, 31))
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for every customer that it had not bought by the last quarter of 2025."""
+    t = _tables(spark, root, ["shop_orders", "order_items", "products"])
+    bought = recommend.purchases(t["shop_orders"], t["order_items"], t["products"]).where(F.col("ordered_at") < F.lit(dt.datetime(2025, 10, 1)).cast("timestamp_ntz"))
+    return recommend.recommend_products(bought, t["products"])
+
+
 # Referrals --------------------------------------------------------------------
 
 
