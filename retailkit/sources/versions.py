@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailkit.session import checkpoint_dir
 
 _NUMBERED = r"^{prefix}(\d{{10,}})(-[0-9a-f]+)?$"
+_own: set[str] = set()  # folders that write_next made in this process
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,10 +85,29 @@ def write_next(df: DataFrame, base: str, sort_by: list[str]) -> str:
     """Write ``df`` as the version after the latest one, in a folder that no other writer uses."""
     last = latest(df.sparkSession, base)
     path = f"{version_path(base, 0 if last is None else last + 1)}-{uuid.uuid4().hex}"
+    fs, p = _fs(df.sparkSession, path)
+    _own.add(p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString())
     df.sortWithinPartitions(*sort_by).write.parquet(path)
     return path
 
 
+def remove_superseded(spark: SparkSession, base: str) -> list[str]:
+    """Delete the versions before the latest one that :func:`write_next` made in this process.
+
+    Returns the paths of older versions that others made: these stay, for their
+    owner to delete.  Nobody may still be reading the deleted ones.
+    """
+    left = []
+    for _, found in _complete(spark, base)[:-1]:
+        if found in _own:
+            fs, p = _fs(spark, found)
+            fs.delete(p, True)
+            _own.discard(found)
+        else:
+            left.append(found)
+    return left
+
+
 def read_latest(spark: SparkSession, base: str, schema=None) -> DataFrame | None:
     found = _complete(spark, base)
     if not found:
