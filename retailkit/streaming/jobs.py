@@ -6,10 +6,10 @@ every write is either a file sink (exactly-once through its commit log) or a
 batch already committed, so replaying a batch after a failure changes
 nothing.
 
-Redelivered events (same ``id``) are removed with streaming
-``dropDuplicates('id')``, whose state (one entry per id, kept in the state
-store and checkpointed) spans micro-batches and restarts.  No watermark is
-used: late events are applied whenever they arrive, as the batch jobs do.
+Redelivered events (same ``id``) are found by a join with the ids that earlier
+micro-batches stored, so they are noticed however late they come, also after a
+restart, and no state has to fit in memory.  No watermark is used: late events
+are applied whenever they arrive, as the batch jobs do.
 """
 
 from __future__ import annotations
@@ -30,19 +30,50 @@ from retailkit.sources import versions
 REPORT_SCHEMA = "table string, rule string, key string"
 
 
-def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream web events from Parquet files under ``path`` (a folder or a glob)."""
-    r = spark.readStream.schema(WEB_EVENTS.schema)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+def _read_stream(spark: SparkSession, schema, path: str, max_files: int | None, max_bytes: int | None) -> DataFrame:
+    """Stream Parquet files; a micro-batch takes at most ``max_files`` files or about ``max_bytes`` bytes of them."""
+    r = spark.readStream.schema(schema)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", str(max_files))
+    if max_bytes:
+        r = r.option("maxBytesPerTrigger", str(max_bytes))
     return r.parquet(path)
 
 
+def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream web events from Parquet files under ``path`` (a folder or a glob)."""
+    return _read_stream(spark, WEB_EVENTS.schema, path, max_files_per_trigger, max_bytes_per_trigger)
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     trig = trigger or {"availableNow": True}
     return writer.trigger(**trig).start()
 
 
+# Redelivered ids -----------------------------------------------------------------
+
+
+def _among(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ids of ``seen`` that can occur in ``batch``: files keep the range of their ids, so old ones are skipped."""
+    low, high = batch.agg(F.min("id"), F.max("id")).first()
+    return seen.select(F.col("id").alias("seen_id")).where(F.col("seen_id").between(low, high) | F.col("seen_id").isNull())
+
+
+def _new_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row for each id of ``batch`` that is not in ``seen``."""
+    earlier = _among(seen, batch)
+    return batch.dropDuplicates(["id"]).join(earlier, F.col("id").eqNullSafe(F.col("seen_id")), "left_anti")
+
+
+def _keep_ids(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the distinct ids of a micro-batch under ``path``; return those of the batches before it."""
+    spark = batch.sparkSession
+    own = _batch_path(path, batch_id)
+    if not versions.is_complete(spark, own):
+        batch.select("id").distinct().write.mode("overwrite").parquet(own)
+    return _read_batches(spark, path, "id bigint", before=batch_id)
+
+
 def _run_without_output(batch: DataFrame) -> None:
     """Run a micro-batch whose output is already complete, writing nothing.
 
@@ -82,8 +113,8 @@ def stream_campaign_history(
 
 
 def _parsed(events: DataFrame) -> DataFrame:
-    m = payload_map("payload")
-    return events.select("*", m.isNotNull().alias("_is_object"), campaign_from_map(m, "postgres").alias("campaign"))
+    parsed = events.select("*", payload_map("payload").alias("_map"))  # a column of its own, so that it is parsed once
+    return parsed.select(*WEB_EVENTS.columns, F.col("_map").isNotNull().alias("_is_object"), campaign_from_map(F.col("_map"), "postgres").alias("campaign"))
 
 
 def ingest_events(
@@ -91,8 +122,8 @@ def ingest_events(
 ) -> list[StreamingQuery]:
     """Store distinct events with their campaign, partitioned by event date.
 
-    One query reads the feed once and removes redelivered ids with one
-    deduplication state.  Each micro-batch ``b`` is written to
+    One query reads the feed and leaves out ids that earlier batches stored or
+    quarantined.  Each micro-batch ``b`` is written to
     ``batch=<b>`` folders: under ``table_path`` the events whose payload is a
     JSON object (with ``campaign`` and ``event_date`` added, partitioned by
     ``event_date``), under ``quarantine_path`` the rest.  A batch folder
@@ -107,23 +138,21 @@ def ingest_events(
         stored = _batch_path(table_path, batch_id)
         quarantined = _batch_path(quarantine_path, batch_id)
         if versions.is_complete(spark, stored) and versions.is_complete(spark, quarantined):
-            _run_without_output(batch)
             return
         # Both outputs come from the same micro-batch: keep it (on executor
         # disk, as payloads are long) for the two writes instead of reading the
-        # source and running the deduplication twice.  A lost block is
-        # recomputed from the batch's input and the previous state version.
-        parsed = _parsed(batch).persist(StorageLevel.DISK_ONLY)
+        # source and removing redelivered ids twice.
+        seen = _read_batches(spark, table_path, "id bigint", before=batch_id).union(_read_batches(spark, quarantine_path, "id bigint", before=batch_id))
+        parsed = _parsed(_new_events(batch, seen)).persist(StorageLevel.DISK_ONLY)
         try:
             if not versions.is_complete(spark, stored):
-                # Range partitioning on (event_date, id) gives each task a
-                # contiguous run of dates, so a batch writes about one file per
-                # task and date; a heavy day still spreads over several tasks
-                # because the id breaks it up.
+                # The rows of a date meet in one task unless they are many, so a batch
+                # writes about one file per date and a heavy day spreads over several tasks.
                 good = (
                     parsed.where("_is_object")
                     .select(*WEB_EVENTS.columns, "campaign", F.to_date("happened_at").alias("event_date"))
-                    .repartitionByRange("event_date", "id")
+                    .hint("rebalance", "event_date")
+                    .sortWithinPartitions("event_date", "id")
                 )
                 good.write.mode("overwrite").partitionBy("event_date").parquet(stored)
             if not versions.is_complete(spark, quarantined):
@@ -131,7 +160,7 @@ def ingest_events(
         finally:
             parsed.unpersist()
 
-    w = events.dropDuplicates(["id"]).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return [_start(w, trigger)]
 
 
@@ -139,8 +168,8 @@ def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:010d}"
 
 
-def _complete_batches(spark: SparkSession, base: str) -> list[str]:
-    return [_batch_path(base, b) for b in versions.versions(spark, base, prefix="batch=")]
+def _complete_batches(spark: SparkSession, base: str, before: int | None = None) -> list[str]:
+    return [_batch_path(base, b) for b in versions.versions(spark, base, prefix="batch=") if before is None or b < before]
 
 
 INGESTED_SCHEMA = "id bigint, customer_id bigint, happened_at timestamp_ntz, payload string, campaign string, event_date date"
@@ -156,9 +185,9 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return _read_batches(spark, quarantine_path, WEB_EVENTS.schema)
 
 
-def _read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
+def _read_batches(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
     empty = spark.createDataFrame([], schema)
-    paths = _complete_batches(spark, base)
+    paths = _complete_batches(spark, base, before)
     if not paths:
         return empty
     return spark.read.schema(empty.schema).option("basePath", base.rstrip("/")).parquet(*paths).select(*empty.columns)
@@ -170,12 +199,9 @@ def _read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
 DAILY_SCHEMA = "day date, orders bigint, revenue decimal(24,2), margin decimal(24,2)"
 
 
-def read_order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream shop orders from Parquet files under ``path`` (a folder or a glob)."""
-    r = spark.readStream.schema(SHOP_ORDERS.schema)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(path)
+    return _read_stream(spark, SHOP_ORDERS.schema, path, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def stream_daily_sales(orders: DataFrame, revenue: DataFrame, daily_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -219,12 +245,9 @@ _UNKNOWN_SCHEMA = "id bigint, customer_id bigint, happened_at timestamp_ntz"
 GRACE_DAYS = 30
 
 
-def read_customer_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_customer_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream customers from Parquet files under ``path`` (a folder or a glob)."""
-    r = spark.readStream.schema(CUSTOMERS.schema)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(path)
+    return _read_stream(spark, CUSTOMERS.schema, path, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def stream_unknown_customers(

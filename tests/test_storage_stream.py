@@ -352,3 +352,14 @@ def test_stream_checks_report_each_violation_once(spark, scratch):
         ("web_events", "references:customer_id", "8"),
         ("web_events", "unique", "3"),
     ])
+
+
+@pytest.mark.parametrize("name", ["ingest_events"])
+def test_small_files_of_a_feed_share_a_micro_batch(spark, scratch, monkeypatch, name):
+    root = _fresh(scratch, "many-files")
+    _stage(spark, f"{root}/web_events.parquet", STREAM_FILES)
+    _customers(spark).repartition(3).write.parquet(f"{root}/customers.parquet")
+    monkeypatch.setattr(versions, "new_location", lambda spark, name: f"{root}/stored")
+    assert getattr(jobs, name)(spark, root).count() > 0
+    commits = {p.name for p in Path(root).rglob("commits/*") if p.name.isdigit()}
+    assert commits == {"0"}
