@@ -302,17 +302,17 @@ def stream_event_checks(
     * Row rules (required columns, JSON payload, known customer) are checked
       per arriving row, the reference with a stream-static left anti join on
       the customers; violations go to a file sink (exactly-once).
-    * Repeated ids use a streaming count per id (state store, update mode);
-      each micro-batch writes the ids whose count reached two or more into a
-      folder named by its batch id, overwritten on replay.  Readers take the
-      distinct ids, so an id is reported once however many copies arrive.
+    * Repeated ids are those that a micro-batch holds twice or that an earlier
+      one held; each micro-batch writes its own into a folder named by its
+      batch id, overwritten on replay.  Readers take the distinct ids, so an id
+      is reported once however many copies arrive.
     """
     spec = WEB_EVENTS
     rows = events.select(
         key_text(spec.schema, spec.key).alias("key"),
         *spec.columns,
     )
-    row_rules = quality.check_not_null(rows, spec).unionByName(quality.check_types(rows, spec))
+    row_rules = quality.check_row_rules(rows, spec)
     refs = quality.check_references(rows, spec, {"customers": customers})
     q_rows = _start(
         row_rules.unionByName(refs).writeStream.format("parquet")
@@ -320,19 +320,16 @@ def stream_event_checks(
         trigger,
     )
 
-    counts = events.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-
     def write_repeats(batch: DataFrame, batch_id: int) -> None:
-        target = f"{report_path}/unique/batch={batch_id:010d}"
+        target = _batch_path(f"{report_path}/unique", batch_id)
         if versions.is_complete(batch.sparkSession, target):
-            _run_without_output(batch)
             return
-        batch.where(F.col("n") > 1).select("id").write.mode("overwrite").parquet(target)
+        earlier = _among(_keep_ids(batch, f"{report_path}/ids", batch_id), batch)
+        counts = batch.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        again = counts.join(earlier, F.col("id").eqNullSafe(F.col("seen_id")), "left_semi")
+        counts.where(F.col("n") > 1).union(again).select("id").write.mode("overwrite").parquet(target)
 
-    q_unique = _start(
-        counts.writeStream.outputMode("update").foreachBatch(write_repeats).option("checkpointLocation", f"{checkpoint}/unique"),
-        trigger,
-    )
+    q_unique = _start(events.select("id").writeStream.foreachBatch(write_repeats).option("checkpointLocation", f"{checkpoint}/unique"), trigger)
     return [q_rows, q_unique]
 
 
