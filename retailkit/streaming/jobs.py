@@ -74,16 +74,6 @@ def _keep_ids(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     return _read_batches(spark, path, "id bigint", before=batch_id)
 
 
-def _run_without_output(batch: DataFrame) -> None:
-    """Run a micro-batch whose output is already complete, writing nothing.
-
-    Stateful operators before ``foreachBatch`` (the id deduplication, the
-    counts per id) commit their state for a batch only when the batch runs,
-    so a replayed batch must still run even though its output is kept.
-    """
-    batch.write.format("noop").mode("overwrite").save()
-
-
 # Campaign history --------------------------------------------------------------
 
 
@@ -97,15 +87,14 @@ def stream_campaign_history(
     ``b + 1``; version 0 may hold an initial history.  Within a batch events
     apply in id order, across batches in arrival order.
     """
-    deduped = events.dropDuplicates(["id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if history_store.is_applied(batch.sparkSession, history_path, batch_id + 1):
-            _run_without_output(batch)
             return
-        history_store.apply_to_store(batch.sparkSession, history_path, batch, batch_id + 1, mode)
+        new = _new_events(batch, _keep_ids(batch, f"{history_path}/ids", batch_id))
+        history_store.apply_to_store(batch.sparkSession, history_path, new, batch_id + 1, mode)
 
-    w = deduped.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    w = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(w, trigger)
 
 
