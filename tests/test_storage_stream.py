@@ -354,7 +354,7 @@ def test_stream_checks_report_each_violation_once(spark, scratch):
     ])
 
 
-@pytest.mark.parametrize("name", ["stream_event_checks", "ingest_events", "stream_campaign_history"])
+@pytest.mark.parametrize("name", ["stream_event_checks", "ingest_events", "stream_campaign_history", "stream_unknown_customers"])
 def test_small_files_of_a_feed_share_a_micro_batch(spark, scratch, monkeypatch, name):
     root = _fresh(scratch, "many-files")
     _stage(spark, f"{root}/web_events.parquet", STREAM_FILES)
