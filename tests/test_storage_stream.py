@@ -354,10 +354,10 @@ def test_stream_checks_report_each_violation_once(spark, scratch):
     ])
 
 
-@pytest.mark.parametrize("name", ["stream_event_checks", "ingest_events", "stream_campaign_history", "stream_unknown_customers"])
+@pytest.mark.parametrize("name", ["stream_event_checks", "ingest_events", "stream_campaign_history", "stream_campaign_history_statement", "stream_unknown_customers"])
 def test_small_files_of_a_feed_share_a_micro_batch(spark, scratch, monkeypatch, name):
     root = _fresh(scratch, "many-files")
-    _stage(spark, f"{root}/web_events.parquet", STREAM_FILES)
+    _all_events(spark, STREAM_FILES).repartition(3).write.parquet(f"{root}/web_events.parquet")
     _customers(spark).repartition(3).write.parquet(f"{root}/customers.parquet")
     monkeypatch.setattr(versions, "new_location", lambda spark, name: f"{root}/stored")
     assert getattr(jobs, name)(spark, root).count() > 0
