@@ -10,12 +10,17 @@ so only k rows per person and map task cross the network.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailkit.session import checkpoint_dir
+
 PROFILE_COLUMNS = ["id", "full_name", "headline", "location", "employment_type", "years_experience"]
 SEARCH_TERMS = ("java", "sql")  # technology names searched for, case ignored
+LEADERS = 50  # people with the broadest skills that others are compared with
+SLICE = 500_000  # about the rows of known technologies that are sent to all tasks at a time
 
 
 def _person(df: DataFrame, person_id) -> DataFrame:
@@ -98,6 +103,46 @@ def technology_coverage(skills: DataFrame, projects: DataFrame) -> DataFrame:
     return known.union(used).where("technology != ''").groupBy("technology").agg(*(F.sum(c).alias(c) for c in ("people", "projects", "open_projects")))
 
 
+def _contenders(known: DataFrame, places: int) -> DataFrame:
+    """The rows of ``known`` whose person can come among the first ``places`` for some set of technologies.
+
+    A person is left out if as many others come before it whatever the set: they know
+    all that it knows, each at least as well.  They are sought among the people with the
+    broadest skills only, so that the work grows with the rows of ``known``.
+    """
+    breadth = known.groupBy("person_id").agg(F.count("*").alias("breadth"), F.sum("best").alias("total"))
+    leaders = breadth.orderBy(F.desc("breadth"), F.desc("total"), "person_id").limit(LEADERS).select("person_id")
+    leaders = known.join(F.broadcast(leaders), "person_id").select("technology", F.col("person_id").alias("leader"), F.col("best").alias("leader_best"))
+    ahead = (F.col("leader_best") > F.col("best")) | ((F.col("leader_best") == F.col("best")) & (F.col("leader") < F.col("person_id")))
+    beaten = known.join(F.broadcast(leaders), "technology").where(ahead).groupBy("person_id", "leader").agg(F.count("*").alias("breadth"))
+    beaten = beaten.join(breadth, ["person_id", "breadth"], "left_semi").groupBy("person_id").agg(F.count("*").alias("by")).where(F.col("by") >= places)
+    return known.join(beaten, "person_id", "left_anti")
+
+
+def _best_people(sets: DataFrame, known: DataFrame, places: int) -> DataFrame:
+    """``needed, person_id, known, score, rank``: the first people for each distinct list ``needed`` of technologies."""
+    checkpoint_dir(sets.sparkSession)
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A few bytes of each list lead to many matches, so the lists are spread whatever their size.
+    sets = sets.withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    wanted = sets.repartition(partitions, "set").select("set", F.explode("needed").alias("technology"))
+    known = known.join(wanted.select("technology").distinct(), "technology", "left_semi").checkpoint()
+    known = _contenders(known, places).checkpoint()
+
+    def first(matches: DataFrame) -> DataFrame:
+        order = Window.partitionBy("set").orderBy(F.desc("known"), F.desc("score"), "person_id")
+        return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= places)
+
+    slices = 1 + known.count() // SLICE
+    own_slice = F.pmod(F.xxhash64("person_id"), F.lit(slices))
+    found = []
+    for i in range(slices):
+        matches = wanted.join(F.broadcast(known.where(own_slice == i)), "technology").groupBy("set", "person_id")
+        found.append(first(matches.agg(F.count("*").cast("int").alias("known"), F.sum("best").alias("score"))))
+    best = found[0] if slices == 1 else first(reduce(DataFrame.union, found))
+    return best.join(sets, "set").drop("set")
+
+
 def project_staffing(projects: DataFrame, skills: DataFrame, people: DataFrame, places: int = 5) -> DataFrame:
     """``project_id, place, person_id, required, known, score``: who knows most of an open project's technologies.
 
@@ -109,13 +154,10 @@ def project_staffing(projects: DataFrame, skills: DataFrame, people: DataFrame,
     needed = F.sort_array(F.array_remove(_technologies(F.col("tech_stack")), ""))
     open_projects = projects.where("end_date IS NULL").select(F.col("id").alias("project_id"), F.col("person_id").alias("owner"), needed.alias("needed")).distinct()
     known = skills.join(people.select(F.col("id").alias("person_id")), "person_id", "left_semi")
-    known = known.groupBy("person_id", _technology(F.col("name")).alias("technology")).agg(F.max(skill_score(F.col("level"), F.col("years"))).alias("best"))
-
-    sets = open_projects.select("needed").distinct().select("needed", F.explode("needed").alias("technology"))
-    matches = sets.join(known, "technology").groupBy("needed", "person_id").agg(F.count("*").cast("int").alias("known"), F.coalesce(F.sum("best"), F.lit(0)).alias("score"))
-    order = [F.desc("known"), F.desc("score"), F.asc("person_id")]
-    best = matches.withColumn("rank", F.row_number().over(Window.partitionBy("needed").orderBy(*order))).where(F.col("rank") <= places + 1)
+    best = F.coalesce(F.max(skill_score(F.col("level"), F.col("years"))), F.lit(0))
+    known = known.groupBy("person_id", _technology(F.col("name")).alias("technology")).agg(best.alias("best"))
 
+    best = _best_people(open_projects.select("needed").distinct(), known, places + 1)
     candidates = open_projects.join(best, "needed").where(~F.col("owner").eqNullSafe(F.col("person_id")))
     place = F.row_number().over(Window.partitionBy("project_id").orderBy("rank"))
     return candidates.withColumn("place", place).where(F.col("place") <= places).select(
