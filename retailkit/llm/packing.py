@@ -29,6 +29,8 @@ from retailkit.llm.common import fixed, whole
 from retailkit.llm.tokens import ID, encoder, slices
 
 CHUNK = 1000  # about the pieces of one length that are numbered in one group
+RUN_BYTES = 2 << 20  # about the text that a task encodes at a time
+CACHED = 300_000  # encoded stretches that a Python process keeps; more are faster, but packing often shares a worker with other steps
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
@@ -43,8 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
 
     def cut(batches):
         for batch in batches:
-            for lo, hi in slices(batch["text"]):
-                ids, sizes = encoder(tokenizer).encode(batch["text"][lo:hi])
+            for lo, hi in slices(batch["text"], RUN_BYTES):
+                ids, sizes = encoder(tokenizer, CACHED).encode(batch["text"][lo:hi])
                 ends = np.cumsum(sizes)
                 out = []
                 for doc, a, b in zip(batch["doc_id"][lo:hi].to_pylist(), ends - sizes, ends):

@@ -18,15 +18,19 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 ID = np.dtype("<u4")  # how ids are stored: little-endian unsigned 32-bit numbers
-CACHED = 600_000  # encoded stretches that a Python process keeps
+CACHED = 600_000  # encoded stretches that a Python process keeps, unless told otherwise
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ž"
 _LATIN = re.compile(f"[{LATIN}]+")
 
 
 class TextEncoder:
-    """Encodes batches of texts; ``definition`` is the content of a tokenizer's JSON file."""
+    """Encodes batches of texts; ``definition`` is the content of a tokenizer's JSON file.
 
-    def __init__(self, definition: str):
+    Up to ``cached`` encoded stretches are kept, at about 160 bytes each.
+    """
+
+    def __init__(self, definition: str, cached: int = CACHED):
+        self.cached = cached
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -51,7 +55,7 @@ class TextEncoder:
             ids = self._letters(word) if lower == word else self.cache.get(lower) or self._stretch(lower)
         else:
             ids = self._whole(word)
-        if len(self.cache) >= CACHED:
+        if len(self.cache) >= self.cached:
             self.cache.clear()
         self.cache[word] = ids
         return ids
@@ -78,9 +82,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, cached: int = CACHED) -> TextEncoder:
     """One encoder, with its cache, for all tasks that a Python process runs."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, cached)
 
 
 def slices(texts: pa.Array, most_bytes: int = 8 << 20):

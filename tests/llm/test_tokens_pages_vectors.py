@@ -24,6 +24,12 @@ def test_encoder_equals_the_tokenizer(tokenizer):
     assert TextEncoder(tokenizer).encode(pa.array(["", " "]))[0].tolist() == []
 
 
+def test_encoder_keeps_as_many_stretches_as_told(tokenizer):
+    few, texts = TextEncoder(tokenizer, cached=3), pa.array(["one two three four five", "Six, seven? one two!"])
+    assert few.encode(texts)[0].tolist() == TextEncoder(tokenizer).encode(texts)[0].tolist()
+    assert len(few.cache) <= 3
+
+
 def test_grammar_round_trip():
     rng = np.random.default_rng(2)
     for ids in (np.zeros(0), np.zeros(500), rng.integers(0, 5, 5000), np.tile(rng.integers(0, 900, 40), 200)):
