@@ -58,3 +58,11 @@ def test_customers_who_have_nearly_everything(spark):
     got = Counter(r.customer_id for r in recommend.recommend_products(bought, products).collect())
     assert got == {1: 2, 3: 9}
     assert recommend.recommend_products(bought.limit(0), products).count() == 0
+
+
+def test_tasks_grow_with_the_purchases(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PURCHASES", 10)
+    bought = spark.range(370).selectExpr("id % 37 AS customer_id", "id DIV 37 AS product_id", "TIMESTAMP_NTZ '2025-01-01' AS ordered_at")
+    got = recommend.recommend_products(bought, spark.range(25))
+    assert "hashpartitioning(customer_id" in (plan := got._jdf.queryExecution().executedPlan().toString()) and ", 37), REPARTITION_BY_NUM" in plan
+    assert got.count() == 370
