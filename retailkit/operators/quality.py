@@ -25,6 +25,7 @@ from retailkit.functions.text import key_text
 from retailkit.schemas import TABLES, VALUE_RULES, TableSpec
 
 REPORT_COLUMNS = ["table", "rule", "key"]
+TASK_ROWS = 500_000  # about the rows that one task compares by key
 
 
 def _spec(table: str | TableSpec) -> TableSpec:
@@ -115,13 +116,13 @@ def check_unique(df: DataFrame, table: str | TableSpec, key=None, existing: Data
     return dup.select(F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), key_text(spec.schema, key).alias("key"))
 
 
-def check_references(child: DataFrame, table: str | TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL reference names no parent row."""
+def check_references(child: DataFrame, table: str | TableSpec, parents: dict[str, DataFrame], deal=lambda df, key: df) -> DataFrame:
+    """Child rows whose non-NULL reference names no parent row; ``deal`` may spread them by their reference first."""
     spec = _spec(table)
     out = []
     for col, parent_name, parent_col in spec.references:
         keys = parents[parent_name].select(F.col(parent_col).alias(col))
-        orphans = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+        orphans = deal(child.where(F.col(col).isNotNull()), col).join(keys, col, "left_anti")
         out.append(
             orphans.select(
                 F.lit(spec.name).alias("table"), F.lit(f"references:{col}").alias("rule"), key_text(spec.schema, spec.key).alias("key")
@@ -130,12 +131,21 @@ def check_references(child: DataFrame, table: str | TableSpec, parents: dict[str
     return reduce(DataFrame.unionByName, out) if out else _empty(child)
 
 
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """A stored table dealt by ``key`` to as many tasks as its rows need.
+
+    Numbers take little room when they are shuffled and much when they are sorted or
+    counted, so the shuffled size says little about the memory of a task.
+    """
+    return df.repartition(1 + df.count() // TASK_ROWS, *key)
+
+
 def validate(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of every declared rule over the given tables, as one list."""
+    """Every violation of every declared rule over the given stored tables, as one list."""
     parts = []
     for name, df in tables.items():
         spec = TABLES[name]
-        parts += [check_row_rules(df, spec), check_unique(df, spec)]
+        parts += [check_row_rules(df, spec), check_unique(spread(df, *spec.key), spec)]
         if all(p in tables for _, p, _ in spec.references):
-            parts.append(check_references(df, spec, tables))
+            parts.append(check_references(df, spec, tables, spread))
     return reduce(DataFrame.unionByName, parts)
