@@ -74,10 +74,16 @@ def load_valid_tables(tables: dict[str, DataFrame], path: str) -> None:
         _check_references(checked, spec, path).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/checked/{name}")
         checked = tables[name].sparkSession.read.parquet(f"{path}/checked/{name}")
         valid = F.size("reasons") == 0
-        first = checked.where(valid).groupBy(*spec.key).agg(F.min("row").alias("row")).select("row")
-        storage.store_table(checked.join(first, "row", "left_semi"), path, name)
-        others = checked.join(first, "row", "left_anti").drop("row")
-        others.withColumn("reasons", F.when(valid, F.array(F.lit("unique"))).otherwise(F.col("reasons"))).write.parquet(f"{path}/quarantine/{name}")
+        # Few keys repeat.  Stored, their size is known, and the rows need no shuffle to meet them.
+        repeated = checked.where(valid).groupBy(*(F.col(k).alias(f"_{k}") for k in spec.key)).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+        repeated.where("n > 1").drop("n").write.parquet(f"{path}/repeated/{name}")
+        repeated = checked.sparkSession.read.parquet(f"{path}/repeated/{name}")
+        same_key = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.key))
+        checked = checked.join(repeated, same_key, "left")
+        loaded = valid & F.coalesce(F.col("row") == F.col("first"), F.lit(True))
+        storage.store_table(checked.where(loaded), path, name)
+        reasons = F.when(valid, F.array(F.lit("unique"))).otherwise(F.col("reasons"))
+        checked.where(~loaded).select(*spec.columns, reasons.alias("reasons")).write.parquet(f"{path}/quarantine/{name}")
 
 
 def loaded_keys(spark: SparkSession, path: str) -> DataFrame:

@@ -54,3 +54,9 @@ def test_loaded_tables_keep_every_rule(spark, tables_dir, tmp_path):
         same = [aside[k].eqNullSafe(loaded[name][k]) for k in key]
         assert aside.where(F.array_contains("reasons", "unique")).join(loaded[name], same, "left_anti").count() == 0
     assert valid_load.loaded_keys(spark, path).count() == sum(t.count() for t in loaded.values())
+
+
+def test_only_repeated_keys_are_looked_up(spark, tables_dir, tmp_path):
+    valid_load.load_valid_tables(read_tables(spark, tables_dir), f"{tmp_path}/valid")
+    aside = valid_load.read_quarantine(spark, f"{tmp_path}/valid", "web_events").where(F.array_contains("reasons", "unique"))
+    assert spark.read.parquet(f"{tmp_path}/valid/repeated/web_events").count() == aside.select("id").distinct().count()
